@@ -9,7 +9,7 @@ through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Small sides are broadcast only after their row count is checked against this.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -109,18 +109,16 @@ def first_per_group(df: DataFrame, keys: list[str], *order: Column) -> DataFrame
     return top_k_per_group(df, keys, 1, *order).drop("rank")
 
 
-def checked_broadcast(spark: SparkSession, small: DataFrame,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``small`` only if it really has at most ``limit`` rows.
+def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only if it really has at most ``limit`` rows.
 
-    The rows are fetched with ``limit + 1`` as a cap, so an oversized side is
-    detected without collecting it; it is then left to a shuffle join, where
-    adaptive execution handles skew.
+    The rows are counted with ``limit + 1`` as a cap, so an oversized side is
+    detected without reading all of it; it is then left to a shuffle join,
+    where adaptive execution splits skewed keys.
     """
-    rows = small.limit(limit + 1).collect()
-    if len(rows) > limit:
+    if small.limit(limit + 1).count() > limit:
         return small
-    return F.broadcast(spark.createDataFrame(rows, small.schema))
+    return F.broadcast(small)
 
 
 def mean_of_means(*means: Column) -> Column:
