@@ -129,3 +129,24 @@ def mean_of_means(*means: Column) -> Column:
         total = total + F.coalesce(m.cast("double"), F.lit(0.0))
         count = count + F.when(m.isNotNull(), 1).otherwise(0)
     return F.when(count > 0, total / count)
+
+
+def running_max_before(df: DataFrame, keys: list[str], order_col: str, value_col: str,
+                       alias: str, chunk: int = 100_000) -> DataFrame:
+    """Per row, the maximum of ``value_col`` over strictly earlier rows of its group.
+
+    A parallel prefix scan: rows are cut into chunks of ``chunk`` consecutive
+    ``order_col`` values; each chunk's maximum is taken, the chunk maxima are
+    scanned (few rows), and each chunk is scanned on its own. No window
+    partition ever holds more than one chunk of a group, however long the
+    group's history is. ``order_col`` must be unique within a group.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / chunk))
+    chunk_max = chunked.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_cmax"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunk_max.select(*keys, "_chunk", F.max("_cmax").over(earlier_chunks).alias("_prior"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = chunked.withColumn("_inside", F.max(value_col).over(inside))
+    return (scanned.join(prior, [*keys, "_chunk"])
+            .withColumn(alias, F.greatest("_prior", "_inside"))
+            .drop("_chunk", "_prior", "_inside"))

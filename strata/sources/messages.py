@@ -36,6 +36,7 @@ def read_messages(spark: SparkSession, path: str | None = None, *,
 
 def message_stream(spark: SparkSession, path: str | None = None, *,
                    kafka_servers: str | None = None, topic: str | None = None,
+                   file_glob: str | None = None,
                    max_files_per_trigger: int | None = None,
                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame (Kafka, or Parquet files arriving in a folder)."""
@@ -46,16 +47,19 @@ def message_stream(spark: SparkSession, path: str | None = None, *,
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return _from_kafka(reader.load())
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return table_stream(spark, path, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def table_stream(spark: SparkSession, path: str, schema: str,
+def table_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of any fixed schema arriving in a folder, as a stream."""
+    """Parquet files of a fixed schema arriving in ``folder``, as a stream.
+
+    ``file_glob`` restricts the stream to matching file names, so one table's
+    files can be followed inside a folder shared with others.
+    """
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
