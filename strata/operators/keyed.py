@@ -104,9 +104,8 @@ def keyed_rows(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """One row per row key with a ``map<string,string>`` column per family."""
     cells = read_cells(spark, table)
     family_maps = [
-        F.map_from_entries(F.filter(F.collect_list(F.struct("family", "qualifier", "value")),
-                                    lambda c, fam=fam: c["family"] == fam)
-                           .transform(lambda c: F.struct(c["qualifier"], c["value"]))).alias(fam)
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("family") == fam, F.struct("qualifier", "value")))).alias(fam)
         for fam in table.families]
     return cells.groupBy("row_key").agg(*family_maps)
 
