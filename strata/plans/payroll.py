@@ -8,7 +8,7 @@ reads the roster once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.functions.money import annualize, currency_amount, whole_dollars
 from strata.operators.relational import mean_of_means, top_k_per_group
@@ -34,9 +34,11 @@ def max_pay_by_department(employees: DataFrame) -> DataFrame:
 
 def mean_pay_by_department(employees: DataFrame) -> DataFrame:
     """Unweighted mean of the department's mean salary and mean annualized pay."""
+    def exact_mean(col: str) -> Column:
+        return F.sum(col).cast("double") / F.count(col)
     paid = with_pay(employees)
     return paid.groupBy("dept").agg(
-        mean_of_means(F.avg("annual"), F.avg("annualized")).alias("mean_pay"))
+        mean_of_means(exact_mean("annual"), exact_mean("annualized")).alias("mean_pay"))
 
 
 def earners_above(employees: DataFrame, dept: str = "AVIATION", above: int = 150000) -> DataFrame:
@@ -118,3 +120,35 @@ def payroll_basis_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def employee_table_from_csv(spark: SparkSession, csv_dir: str, table: str = "payroll") -> DataFrame:
     """Load exported payroll CSV files into a fresh table twice; return its rows."""
     return load_employee_table(spark, table, csv_dir, fresh_path(spark, table), loads=2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAY_SQL = """
+SELECT *, TRY_CAST(substr(annual_salary, 2) AS DECIMAL(18,2)) AS annual,
+       CAST(TRY_CAST(substr(hourly_rate, 2) AS DECIMAL(18,2)) * hours * 52 AS DECIMAL(18,2)) AS annualized,
+       CAST(trunc(TRY_CAST(substr(annual_salary, 2) AS DECIMAL(38,10))) AS BIGINT) AS whole
+FROM employees"""
+DEPARTMENT_MAX_PAY_SQL = f"""
+SELECT dept, CAST(greatest(max(annual), max(annualized)) AS DECIMAL(18,2)) AS max_pay
+FROM ({_PAY_SQL}) GROUP BY dept"""
+DEPARTMENT_MEAN_PAY_SQL = f"""
+SELECT dept, CASE WHEN s IS NULL THEN h WHEN h IS NULL THEN s ELSE (s + h) / 2 END AS mean_pay
+FROM (SELECT dept, CAST(avg(annual) AS DOUBLE) AS s, CAST(avg(annualized) AS DOUBLE) AS h
+      FROM ({_PAY_SQL}) GROUP BY dept)"""
+HIGH_EARNERS_SQL = f"""
+SELECT name, annual_salary, dept FROM ({_PAY_SQL}) WHERE dept = 'AVIATION' AND whole > 150000"""
+TOP_EARNERS_BY_DEPARTMENT_SQL = f"""
+WITH e AS ({_PAY_SQL}), m AS (SELECT dept, max(whole) AS top FROM e GROUP BY dept)
+SELECT e.name, e.annual_salary, e.title, e.dept FROM e JOIN m ON e.dept = m.dept AND e.whole = m.top"""
+PAYROLL_BASIS_SUMMARY_SQL = f"""
+SELECT dept, pay_basis, count(*) AS n_employees, count(yearly) AS n_paid,
+       CAST(sum(yearly) AS DECIMAL(28,2)) AS total_pay
+FROM (SELECT *, CASE WHEN pay_basis = 'Salary' THEN annual WHEN pay_basis = 'Hourly' THEN annualized END
+                  AS yearly FROM ({_PAY_SQL}))
+GROUP BY dept, pay_basis"""
+EMPLOYEE_TABLE_LOAD_SQL = """
+SELECT nullif(name, '') AS name, nullif(title, '') AS title, nullif(dept, '') AS dept,
+       nullif(full_or_part, '') AS full_or_part, nullif(pay_basis, '') AS pay_basis, hours,
+       nullif(annual_salary, '') AS annual_salary, nullif(hourly_rate, '') AS hourly_rate
+FROM employees"""

@@ -141,3 +141,42 @@ def read_messages_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("source_offset", "value")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+POSTINGS_TABLE_SQL = """
+SELECT substr(sha256(concat_ws(chr(1), topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR))), 1, 32)
+         AS posting_id,
+       topic, "partition", "offset",
+       json_extract_string(value, '$.company') AS company, json_extract_string(value, '$.title') AS title,
+       json_extract_string(value, '$.category') AS category, json_extract_string(value, '$.location') AS location,
+       json_extract_string(value, '$.responsibility') AS responsibility,
+       json_extract_string(value, '$.minimum') AS minimum, json_extract_string(value, '$.prefer') AS prefer
+FROM posting_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'"""
+POSTING_STREAM_APPEND_SQL = POSTINGS_TABLE_SQL
+TOP_TITLES_SQL = f"""
+SELECT title, count(*) AS n FROM ({POSTINGS_TABLE_SQL}) WHERE title IS NOT NULL
+GROUP BY title ORDER BY n DESC, title LIMIT 15"""
+TOP_TITLES_IN_CATEGORY_SQL = f"""
+WITH t AS (SELECT title, count(*) AS n FROM ({POSTINGS_TABLE_SQL}) WHERE category = 'Software Engineering'
+           GROUP BY title ORDER BY n DESC, title NULLS LAST LIMIT 10)
+SELECT title, n, CAST(n AS DOUBLE) / sum(n) OVER () AS share FROM t"""
+TOP_LOCATIONS_SQL = f"""
+SELECT location, count(*) AS n FROM ({POSTINGS_TABLE_SQL})
+GROUP BY location ORDER BY n DESC, location NULLS LAST LIMIT 15"""
+POSTINGS_PER_COMPANY_SQL = f"""
+SELECT company, count(*) AS n_postings, count(DISTINCT title) AS n_titles,
+       count(DISTINCT category) AS n_categories, count(DISTINCT location) AS n_locations
+FROM ({POSTINGS_TABLE_SQL}) GROUP BY company"""
+QUALIFICATION_TERMS_SQL = rf"""
+WITH t AS (
+  SELECT unnest(regexp_extract_all(lower(minimum), '[\p{{L}}\p{{Nd}}]+')) AS term, 1 AS m, 0 AS p
+  FROM ({POSTINGS_TABLE_SQL}) WHERE minimum IS NOT NULL
+  UNION ALL
+  SELECT unnest(regexp_extract_all(lower(prefer), '[\p{{L}}\p{{Nd}}]+')), 0, 1
+  FROM ({POSTINGS_TABLE_SQL}) WHERE prefer IS NOT NULL)
+SELECT term, CAST(sum(m) AS BIGINT) AS n_minimum, CAST(sum(p) AS BIGINT) AS n_prefer FROM t GROUP BY term"""
+POSTING_STREAM_CATEGORY_COUNTS_SQL = f"SELECT category, count(*) AS n FROM ({POSTINGS_TABLE_SQL}) GROUP BY category"
+POSTINGS_CSV_TO_JSON_SQL = f"""
+SELECT company, title, category, location, responsibility, minimum, prefer FROM ({POSTINGS_TABLE_SQL})"""

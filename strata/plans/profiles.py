@@ -58,3 +58,25 @@ def profile_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_view(spark, _loaded(spark, base_dir), SCANNED_CELLS, VIEW_TYPES, VIEW_NAME)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WINNING_CELLS_SQL = """
+SELECT row_key, family, qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS r
+  FROM profile_puts WHERE family IN ('personal', 'professional'))
+WHERE r = 1"""
+_PROFILE_WIDE_SQL = f"""
+SELECT row_key,
+       max(value) FILTER (WHERE family = 'personal' AND qualifier = 'name') AS name,
+       max(value) FILTER (WHERE family = 'personal' AND qualifier = 'city') AS city,
+       max(value) FILTER (WHERE family = 'professional' AND qualifier = 'designation') AS designation,
+       max(value) FILTER (WHERE family = 'professional' AND qualifier = 'salary') AS salary
+FROM ({_WINNING_CELLS_SQL}) GROUP BY row_key"""
+PROFILE_SCAN_SQL = f"""
+SELECT * FROM ({_PROFILE_WIDE_SQL})
+WHERE name IS NOT NULL OR city IS NOT NULL OR designation IS NOT NULL OR salary IS NOT NULL"""
+PROFILE_COUNT_SQL = f"SELECT count(*) AS n FROM ({PROFILE_SCAN_SQL})"
+PROFILE_VIEW_SQL = f"""
+SELECT row_key, name, city, designation, TRY_CAST(salary AS BIGINT) AS salary FROM ({_PROFILE_WIDE_SQL})"""

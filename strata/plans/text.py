@@ -199,3 +199,39 @@ def run_word_count_avro(spark: SparkSession, source: str, out: str) -> None:
 
 def run_word_count_two_shards(spark: SparkSession, source: str, out: str) -> None:
     word_count_sharded_files(spark, load_lines(spark, source), out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a job's result over the tables registered as views.
+
+_WHITESPACE_TOKENS_SQL = r"""
+SELECT unnest(regexp_extract_all(line, '[^ \t\n\x0B\f\r]+')) AS word FROM prose_lines"""
+_SPACE_COUNTS_SQL = r"""
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS word FROM prose_lines)
+GROUP BY word"""
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM ({_WHITESPACE_TOKENS_SQL}) GROUP BY word"
+WORD_COUNT_TOKENIZED_SQL = r"""
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(list_filter(regexp_split_to_array(line, '[ ",()*]'), lambda x: x <> '')) AS word
+  FROM prose_lines)
+GROUP BY word"""
+WORD_COUNT_SINGLE_SPACE_SQL = _SPACE_COUNTS_SQL
+KEYWORD_COUNT_SQL = f"""
+SELECT term, count(*) AS n FROM (
+  SELECT CASE WHEN word = 'Java' THEN 'Java' WHEN lower(word) = 'hadoop' THEN 'Hadoop' END AS term
+  FROM ({_WHITESPACE_TOKENS_SQL}))
+WHERE term IS NOT NULL GROUP BY term"""
+WORD_COUNT_AT_LEAST_SQL = f"SELECT word, n FROM ({WORD_COUNT_SQL}) WHERE n >= 25"
+FREQUENT_WORDS_SQL = f"SELECT word FROM ({_SPACE_COUNTS_SQL}) WHERE n >= 60"
+FREQUENT_WORD_CHARS_SQL = f"""
+SELECT lower(ch) AS ch, count(*) AS n FROM (
+  SELECT unnest(regexp_extract_all(word, '(?s).')) AS ch FROM ({FREQUENT_WORDS_SQL}))
+GROUP BY lower(ch)"""
+RARE_WORD_LETTERS_SQL = f"""
+SELECT letter, sum(n) AS n FROM (
+  SELECT unnest(regexp_extract_all(word, '[A-Za-z]')) AS letter, n
+  FROM ({_SPACE_COUNTS_SQL}) WHERE n < 3)
+GROUP BY letter"""
+WORD_COUNT_AVRO_SQL = f"SELECT word AS key, CAST(n AS INTEGER) AS value FROM ({WORD_COUNT_SQL})"

@@ -90,7 +90,9 @@ def station_summary(readings: DataFrame) -> DataFrame:
                 exact_mean("temperature").alias("mean_temperature")))
 
 
-LISTING_ORDER = [F.col("station_id").asc(), F.col("temperature").desc_nulls_last()]
+def listing_order() -> list[Column]:
+    """Station ascending, then temperature descending with nulls last."""
+    return [F.col("station_id").asc(), F.col("temperature").desc_nulls_last()]
 
 DISTINCT_READINGS_SCHEMA = avro_record_schema(
     "StationTemperatureYear",
@@ -144,7 +146,7 @@ def yearly_mean_by_era(spark: SparkSession, base_dir: str, boundary: int = ERA_B
 
 def station_temperature_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return (weather_decode(spark, base_dir).select("station_id", "temperature", "year")
-            .orderBy(*LISTING_ORDER))
+            .orderBy(*listing_order()))
 
 
 def distinct_valid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def run_station_temperature_listing(spark: SparkSession, source: str, out: str,
                                     basename: str = "StationTempRecord") -> str:
     """Every reading as station TAB temperature TAB year, in one named file."""
     listing = readings_of(load_lines(spark, source)).select("station_id", "temperature", "year")
-    return write_single_named(spark, listing, out, basename, LISTING_ORDER)
+    return write_single_named(spark, listing, out, basename, listing_order())
 
 
 def run_distinct_valid_readings(spark: SparkSession, source: str, out: str) -> None:
@@ -206,3 +208,65 @@ def run_distinct_valid_readings(spark: SparkSession, source: str, out: str) -> N
 
 def run_yearly_max_temperature(spark: SparkSession, source: str, out: str) -> None:
     write_yearly_maxima(spark, readings_of(load_lines(spark, source)), out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WEATHER_READINGS_SQL = r"""
+WITH sliced AS (
+  SELECT substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id,
+         substr(line, 16, 12) AS stamp, substr(line, 16, 4) AS year_text,
+         substr(line, 88, 5) AS temp_text, substr(line, 93, 1) AS quality
+  FROM weather_lines WHERE length(line) >= 93),
+typed AS (
+  SELECT station_id,
+         CASE WHEN regexp_full_match(stamp, '[0-9]{12}') THEN try_strptime(stamp, '%Y%m%d%H%M') END
+           AS observed_at,
+         CASE WHEN regexp_full_match(year_text, '[0-9]{4}') THEN CAST(year_text AS INTEGER) END AS year,
+         CASE WHEN regexp_full_match(temp_text, '[+-][0-9]{4}') THEN CAST(temp_text AS INTEGER) END
+           AS temperature,
+         quality
+  FROM sliced)
+SELECT station_id, observed_at, year, temperature, quality,
+       temperature IS NULL AS malformed,
+       coalesce(temperature = 9999, false) AS missing,
+       coalesce(temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9'), false) AS valid
+FROM typed"""
+WEATHER_DECODE_SQL = WEATHER_READINGS_SQL
+_YEARLY_SUMS_SQL = f"""
+SELECT year, count(*) AS n_readings, CAST(sum(temperature) AS BIGINT) AS sum_temperature
+FROM ({WEATHER_READINGS_SQL}) WHERE year IS NOT NULL AND temperature IS NOT NULL GROUP BY year"""
+YEARLY_MEAN_TEMPERATURE_SQL = f"""
+SELECT year, CAST(sum_temperature AS DOUBLE) / n_readings AS mean_temperature FROM ({_YEARLY_SUMS_SQL})"""
+YEARLY_MEAN_TEMPERATURE_TRUNCATED_SQL = f"""
+SELECT year, CAST(sign(sum_temperature) * (abs(sum_temperature) // n_readings) AS INTEGER)
+         AS mean_temperature
+FROM ({_YEARLY_SUMS_SQL})"""
+YEARLY_MEAN_BY_ERA_SQL = f"""
+SELECT year, mean_temperature,
+       CASE WHEN year < 1930 THEN 'before_1930' ELSE 'from_1930' END AS era
+FROM ({YEARLY_MEAN_TEMPERATURE_SQL})"""
+STREAM_YEARLY_MEAN_SQL = f"""
+SELECT year, n_readings, sum_temperature, CAST(sum_temperature AS DOUBLE) / n_readings AS mean_temperature
+FROM ({_YEARLY_SUMS_SQL})"""
+STATION_TEMPERATURE_LISTING_SQL = f"SELECT station_id, temperature, year FROM ({WEATHER_READINGS_SQL})"
+DISTINCT_VALID_READINGS_SQL = f"""
+SELECT DISTINCT station_id, temperature, year FROM ({WEATHER_READINGS_SQL}) WHERE valid"""
+YEARLY_MAX_TEMPERATURE_SQL = f"""
+WITH v AS (SELECT * FROM ({WEATHER_READINGS_SQL}) WHERE valid AND year IS NOT NULL),
+     m AS (SELECT year, max(temperature) AS max_temperature FROM v GROUP BY year)
+SELECT m.year, m.max_temperature, min(v.station_id) AS station_id
+FROM m JOIN v ON v.year = m.year AND v.temperature = m.max_temperature
+GROUP BY m.year, m.max_temperature"""
+WEATHER_QUALITY_REPORT_SQL = f"""
+SELECT year, count(*) AS n_readings,
+       count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE missing) AS n_missing,
+       count(*) FILTER (WHERE malformed) AS n_malformed,
+       count(*) FILTER (WHERE NOT malformed AND NOT missing AND NOT valid) AS n_bad_quality
+FROM ({WEATHER_READINGS_SQL}) WHERE year IS NOT NULL GROUP BY year"""
+STATION_YEARLY_SUMMARY_SQL = f"""
+SELECT station_id, year, count(*) AS n_readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature,
+       CAST(sum(temperature) AS DOUBLE) / count(*) AS mean_temperature
+FROM ({WEATHER_READINGS_SQL}) WHERE valid AND year IS NOT NULL GROUP BY station_id, year"""

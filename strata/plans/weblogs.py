@@ -106,3 +106,41 @@ def run_frequent_clients(spark: SparkSession, source: str, out: str, at_least: i
     """Frequent hosts one per line."""
     parsed = parse_access_log(load_lines(spark, source))[0]
     write_text(having(client_counts(parsed), at_least=at_least), out, F.col("host"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACCESS_LOG_PARSE_SQL = r"""
+WITH g AS (
+  SELECT regexp_extract(line,
+    '^([^ \t\n\x0B\f\r]+) .*\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) [+-][0-9]{4}\] ".*" ([0-9]{3}) ([0-9]+|-)$',
+    ['host', 'd', 'mon', 'y', 'hh', 'mi', 'ss', 'status', 'size']) AS p
+  FROM access_log),
+m AS (
+  SELECT p.host AS host, p.status AS status_text,
+         list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], p.mon) AS mo,
+         p.y AS y, p.d AS d, p.hh AS hh, p.mi AS mi, p.ss AS ss
+  FROM g WHERE p.host <> '')
+SELECT host, ts, CAST(status_text AS INTEGER) AS status FROM (
+  SELECT host, status_text,
+         try_strptime(y || '-' || lpad(CAST(mo AS VARCHAR), 2, '0') || '-' || d || ' ' || hh || ':' || mi || ':' || ss,
+                      '%Y-%m-%d %H:%M:%S') AS ts
+  FROM m WHERE mo IS NOT NULL)
+WHERE ts IS NOT NULL"""
+STATUS_COUNT_IN_PERIOD_SQL = f"""
+SELECT 404 AS status, TIMESTAMP '2004-03-07 00:00:00' AS period_start, TIMESTAMP '2004-03-12 00:00:00' AS period_end,
+       count(*) FILTER (WHERE status = 404 AND ts > TIMESTAMP '2004-03-07' AND ts < TIMESTAMP '2004-03-12') AS n
+FROM ({ACCESS_LOG_PARSE_SQL})
+UNION ALL
+SELECT 200, TIMESTAMP '2004-03-07 00:00:00', TIMESTAMP '2004-03-09 00:00:00',
+       count(*) FILTER (WHERE status = 200 AND ts > TIMESTAMP '2004-03-07' AND ts < TIMESTAMP '2004-03-09')
+FROM ({ACCESS_LOG_PARSE_SQL})"""
+FREQUENT_CLIENTS_SQL = f"SELECT host FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY host HAVING count(*) >= 20"
+FREQUENT_IPV4_CLIENTS_SQL = rf"""
+SELECT host FROM ({ACCESS_LOG_PARSE_SQL})
+WHERE regexp_full_match(host, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}')
+GROUP BY host HAVING count(*) >= 10"""
+DAILY_STATUS_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, status, count(*) AS n, count(DISTINCT host) AS n_hosts
+FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY CAST(ts AS DATE), status"""
+STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY status"
