@@ -33,13 +33,15 @@ def write_with_header(df: DataFrame, out: str, sep: str = "\t", single_file: boo
     frame = df.coalesce(1) if single_file else df
     (frame.write.mode("overwrite").option("sep", sep).option("header", True)
      .option("lineSep", "\n").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out))
 
 
 def read_with_header(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
     """Read files written by :func:`write_with_header`."""
     return (spark.read.schema(schema).option("sep", sep).option("header", True)
-            .option("multiLine", True).option("quote", '"').option("escape", '"').csv(path))
+            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def format_tuple(*cols: Column | str) -> Column:

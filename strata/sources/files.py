@@ -34,6 +34,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema)
             .option("header", header).option("multiLine", multiline)
             .option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path))
 
@@ -50,7 +51,8 @@ def register_csv_table(spark: SparkSession, name: str, columns_ddl: str,
     spark.sql(
         f"CREATE TABLE {name} ({columns_ddl}) USING csv "
         f"OPTIONS (header '{str(header).lower()}', quote '\"', escape '\"', "
-        f"multiLine 'true', mode 'PERMISSIVE') LOCATION '{location}'")
+        f"multiLine 'true', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
+        f"mode 'PERMISSIVE') LOCATION '{location}'")
 
 
 def load_overwrite(spark: SparkSession, table: str, source: DataFrame) -> None:
