@@ -14,7 +14,7 @@ from strata.functions.ids import source_row_id
 from strata.functions.json import encode_json
 from strata.functions.text import word_terms
 from strata.operators.relational import top_k
-from strata.session import fresh_path, read_table
+from strata.session import fresh_path, read_table, spread
 from strata.sources.files import read_quoted_csv
 
 
@@ -43,7 +43,7 @@ def decode_postings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def postings_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The postings table as the streaming append leaves it (same rows and ids)."""
-    return decode_postings(read_table(spark, base_dir, "posting_messages"))[0]
+    return decode_postings(spread(read_table(spark, base_dir, "posting_messages")))[0]
 
 
 def top_values(postings: DataFrame, col: str, k: int, count_nulls: bool) -> DataFrame:

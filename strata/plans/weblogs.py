@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.operators.relational import having
 from strata.operators.sinks import write_text
 from strata.operators.sketches import approx_distinct
-from strata.session import read_table
+from strata.session import read_table, spread
 from strata.sources.access_log import is_ipv4, parse_access_log
 from strata.sources.files import load_lines
 
@@ -27,7 +27,7 @@ PERIOD_SETTINGS = [
 
 
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_access_log(read_table(spark, base_dir, "access_log"))[0]
+    return parse_access_log(spread(read_table(spark, base_dir, "access_log")))[0]
 
 
 def status_counts_in_periods(parsed: DataFrame, settings=PERIOD_SETTINGS) -> DataFrame:

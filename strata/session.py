@@ -67,3 +67,15 @@ def local_path(path: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A small input file is a single scan task; raw text that needs regex or
+    JSON parsing is then round-robin repartitioned so every core works on it.
+    An input that already has as many partitions as cores, as any large input
+    does, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -13,6 +13,8 @@ LOG_PATTERN = (r'^(\S+) .*\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 PARSED_COLUMNS = ["host", "ts", "status"]
+# Marks a line rewritten by the pattern; the control character never starts a log line.
+_MARK = "\u0001"
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -22,19 +24,29 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     ``timestamp_ntz`` (the zone offset is discarded, not applied) and
     ``status``. Lines that do not match, name an unknown month or an impossible
     date-time go unchanged to ``rejects``.
-    """
-    line = F.col(line_col)
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(line, LOG_PATTERN, i)
 
-    month_at = F.instr(F.lit(MONTHS), group(3))
+    The pattern is evaluated once per line: ``regexp_replace`` rewrites a
+    matching line into ``<mark>day|mon|year|hh|mm|ss|status|host`` (host last,
+    so a ``|`` inside it survives the split), and a line that does not match
+    comes back unchanged.
+    """
+    # explode(array(x)) evaluates the rewrite once per line: the optimizer cannot
+    # copy a generator's expression into the filters and projections above it.
+    rewritten = lines.select(F.col(line_col).alias("_line"), F.explode(F.array(
+        F.regexp_replace(F.col(line_col), LOG_PATTERN, _MARK + "$2|$3|$4|$5|$6|$7|$8|$1"))).alias("_record"))
+    line, record = F.col("_line"), F.col("_record")
+    matched = line.isNotNull() & (record != line) & record.startswith(_MARK)
+    fields = F.split(F.substring(record, 2, 1 << 30), r"\|", 8)
+
+    def part(i: int) -> Column:
+        return fields.getItem(i)
+
+    month_at = F.instr(F.lit(MONTHS), part(1))
     month = F.when((month_at > 0) & (month_at % 3 == 1), F.floor((month_at + 2) / 3).cast("int"))
-    ts = F.when(line.rlike(LOG_PATTERN),
-                wall_clock(group(4).cast("int"), month, group(2).cast("int"),
-                           group(5).cast("int"), group(6).cast("int"), group(7).cast("int")))
-    decoded = lines.select(line.alias("_line"), group(1).alias("host"), ts.alias("ts"),
-                           group(8).try_cast("int").alias("status"))
+    ts = F.when(matched, wall_clock(part(2).cast("int"), month, part(0).cast("int"),
+                                    part(3).cast("int"), part(4).cast("int"), part(5).cast("int")))
+    decoded = rewritten.select("_line", F.when(matched, part(7)).alias("host"), ts.alias("ts"),
+                           F.when(matched, part(6).cast("int")).alias("status"))
     parsed = decoded.where(F.col("ts").isNotNull()).select(*PARSED_COLUMNS)
     rejects = decoded.where(F.col("ts").isNull()).select(F.col("_line").alias("line"))
     return parsed, rejects
