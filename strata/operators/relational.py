@@ -109,6 +109,11 @@ def first_per_group(df: DataFrame, keys: list[str], *order: Column) -> DataFrame
     return top_k_per_group(df, keys, 1, *order).drop("rank")
 
 
+def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``small`` has at most ``limit`` rows (counted with a cap of ``limit + 1``)."""
+    return small.limit(limit + 1).count() <= limit
+
+
 def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast only if it really has at most ``limit`` rows.
 
@@ -116,9 +121,7 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     detected without reading all of it; it is then left to a shuffle join,
     where adaptive execution splits skewed keys.
     """
-    if small.limit(limit + 1).count() > limit:
-        return small
-    return F.broadcast(small)
+    return F.broadcast(small) if fits_broadcast(small, limit) else small
 
 
 def mean_of_means(*means: Column) -> Column:

@@ -90,6 +90,19 @@ def station_summary(readings: DataFrame) -> DataFrame:
                 exact_mean("temperature").alias("mean_temperature")))
 
 
+def coverage(readings: DataFrame) -> DataFrame:
+    """Per station and year: distinct days with a valid reading, and the first and last such day.
+
+    A station whose yearly figures rest on a handful of days shows up here; the
+    distinct count is grouped by (station, year, day) first, so each task
+    removes its duplicates before the shuffle.
+    """
+    days = (valid_readings(readings).where(F.col("year").isNotNull() & F.col("observed_at").isNotNull())
+            .select("station_id", "year", F.to_date("observed_at").alias("day")))
+    return days.groupBy("station_id", "year").agg(
+        F.count_distinct("day").alias("n_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
 def listing_order() -> list[Column]:
     """Station ascending, then temperature descending with nulls last."""
     return [F.col("station_id").asc(), F.col("temperature").desc_nulls_last()]
@@ -166,6 +179,10 @@ def station_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_summary(weather_decode(spark, base_dir))
 
 
+def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coverage(weather_decode(spark, base_dir))
+
+
 def approx_yearly_temperature_median(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = valid_readings(weather_decode(spark, base_dir)).where(F.col("year").isNotNull())
     return approx_quantiles(valid, ["year"], "temperature", {"p50": 0.5, "p90": 0.9})
@@ -270,3 +287,8 @@ SELECT station_id, year, count(*) AS n_readings, min(temperature) AS min_tempera
        max(temperature) AS max_temperature,
        CAST(sum(temperature) AS DOUBLE) / count(*) AS mean_temperature
 FROM ({WEATHER_READINGS_SQL}) WHERE valid AND year IS NOT NULL GROUP BY station_id, year"""
+STATION_COVERAGE_SQL = f"""
+SELECT station_id, year, count(DISTINCT CAST(observed_at AS DATE)) AS n_days,
+       min(CAST(observed_at AS DATE)) AS first_day, max(CAST(observed_at AS DATE)) AS last_day
+FROM ({WEATHER_READINGS_SQL}) WHERE valid AND year IS NOT NULL AND observed_at IS NOT NULL
+GROUP BY station_id, year"""

@@ -57,6 +57,18 @@ def daily_counts(parsed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("host").alias("n_hosts")))
 
 
+def status_class(status):
+    """``2xx``, ``3xx``, ``4xx`` or ``5xx`` for a status code, ``other`` otherwise."""
+    hundreds = F.floor(status / 100).cast("int")
+    return F.when(hundreds.between(2, 5), F.concat(hundreds.cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
+
+
+def hourly_profile(parsed: DataFrame) -> DataFrame:
+    """Requests per wall-clock hour of day (0-23) and status class, over the whole log."""
+    return (parsed.groupBy(F.hour("ts").alias("hour"), status_class(F.col("status")).alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 # ---------------------------------------------------------------- queries
 
 def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,6 +92,10 @@ def daily_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_counts(parsed_log(spark, base_dir))
 
 
+def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hourly_profile(parsed_log(spark, base_dir))
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     days = parsed_log(spark, base_dir).withColumn("day", F.to_date("ts"))
     return approx_distinct(days, ["day"], "host", "hosts_estimate")
@@ -144,3 +160,9 @@ DAILY_STATUS_COUNTS_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, status, count(*) AS n, count(DISTINCT host) AS n_hosts
 FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY CAST(ts AS DATE), status"""
 STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY status"
+HOURLY_STATUS_PROFILE_SQL = f"""
+SELECT CAST(hour(ts) AS INTEGER) AS hour,
+       CASE WHEN status // 100 BETWEEN 2 AND 5 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*) AS n
+FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY ALL"""

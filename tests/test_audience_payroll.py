@@ -137,3 +137,10 @@ def test_basis_summary(spark):
            for r in payroll.basis_summary(roster(spark)).collect()}
     assert got[("PARKS", "Hourly")] == (2, 1, Decimal("42640.00"))
     assert got[("AVIATION", "Salary")] == (4, 3, Decimal("450003.49"))
+
+
+def test_site_counts_without_broadcast(spark, monkeypatch):
+    expected = sorted(tuple(r) for r in audience.site_counts_for(members(spark), visits(spark), ["occupation"]).collect())
+    monkeypatch.setattr(audience, "fits_broadcast", lambda side: False)
+    got = sorted(tuple(r) for r in audience.site_counts_for(members(spark), visits(spark), ["occupation"]).collect())
+    assert got == expected
