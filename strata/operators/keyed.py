@@ -89,6 +89,15 @@ def keyed_put(spark: SparkSession, table: KeyedTable, writes: DataFrame) -> None
     merged.write.mode("overwrite").parquet(_next_snapshot(spark, table))
 
 
+def keyed_update(spark: SparkSession, table: KeyedTable, changes: DataFrame) -> None:
+    """Change only the named cells; a change to an unknown row key creates the row.
+
+    A change wins over the stored cell when its version is greater (equal
+    versions go to the greater value), so applying a batch twice changes nothing.
+    """
+    keyed_put(spark, table, changes)
+
+
 def cells_from_rows(rows: DataFrame, key: str, mapping: dict[str, tuple[str, str]],
                     version: Column) -> DataFrame:
     """Wide rows to cell writes: ``mapping`` is column -> (family, qualifier)."""

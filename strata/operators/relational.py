@@ -41,6 +41,11 @@ def filter_matches(df: DataFrame, col: str, regex: str) -> DataFrame:
     return df.where(F.col(col).rlike(f"^(?:{regex})$"))
 
 
+def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """SQL ``LIKE``; without wildcards it is an exact match."""
+    return df.where(F.col(col).like(pattern))
+
+
 def filter_period(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows strictly inside ``(start, end)``: both ends exclusive."""
     return df.where((F.col(col) > F.lit(start)) & (F.col(col) < F.lit(end)))
@@ -124,6 +129,18 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(small) if fits_broadcast(small, limit) else small
 
 
+def merge_partial_means(partials: DataFrame, keys: list[str], sum_col: str = "sum",
+                        count_col: str = "count", alias: str = "mean") -> DataFrame:
+    """Combine partial ``(sum, count)`` rows into exact means per key.
+
+    Partials may come from tasks, files or micro-batches; the merge is
+    associative, so any grouping of the partials gives the same mean.
+    """
+    return (partials.groupBy(*keys)
+            .agg(F.sum(sum_col).alias(sum_col), F.sum(count_col).alias(count_col))
+            .withColumn(alias, (F.col(sum_col) / F.col(count_col)).cast("double")))
+
+
 def mean_of_means(*means: Column) -> Column:
     """Unweighted mean of the non-null means; null when all are null."""
     total = F.lit(0).cast("double")

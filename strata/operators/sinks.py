@@ -142,6 +142,14 @@ def write_avro_records(df: DataFrame, out: str, schema_json: str | None = None,
     writer.save(out)
 
 
+def write_avro_pairs(df: DataFrame, out: str, key: list[str], value: list[str],
+                     schema_json: str | None = None) -> None:
+    """Avro ``{key, value}`` records; each side is a scalar (one column) or a record."""
+    def side(cols: list[str]) -> Column:
+        return F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
+    write_avro_records(df.select(side(key).alias("key"), side(value).alias("value")), out, schema_json)
+
+
 def order_by_avro_schema(df: DataFrame, schema_json: str) -> DataFrame:
     """Sort by the record fields in declaration order, honouring each ``order``.
 

@@ -38,10 +38,19 @@ def exact_mean(col: str) -> Column:
     return (F.sum(F.col(col).cast("bigint")) / F.count(col)).cast("double")
 
 
-def yearly_means(readings: DataFrame) -> DataFrame:
-    """``(year, mean_temperature)`` over every non-null temperature of a known year."""
+def yearly_means(readings: DataFrame, mode: str = "double") -> DataFrame:
+    """``(year, mean_temperature)`` over every non-null temperature of a known year.
+
+    ``mode`` is ``double`` (exact sum over count), ``float`` (the same mean as a
+    32-bit float) or ``truncate`` (integer mean truncated toward zero).
+    """
+    if mode == "truncate":
+        return yearly_means_truncated(readings)
+    mean = exact_mean("temperature")
+    if mode == "float":
+        mean = mean.cast("float")
     return (readings.where(F.col("year").isNotNull() & F.col("temperature").isNotNull())
-            .groupBy("year").agg(exact_mean("temperature").alias("mean_temperature")))
+            .groupBy("year").agg(mean.alias("mean_temperature")))
 
 
 def yearly_means_truncated(readings: DataFrame) -> DataFrame:

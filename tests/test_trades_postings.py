@@ -133,3 +133,20 @@ def test_publish_and_csv_round_trips(spark, tmp_path):
                    "".join(",".join(q(r[f]) for f in postings.POSTING_FIELDS) + "\n" for r in fields))
     js = postings.csv_to_json(spark, str(csv), str(tmp_path / "json")).collect()
     assert sorted(map(tuple, js), key=repr) == sorted(map(tuple, fields), key=repr)
+
+
+def test_truncate_mode_drops_the_rest_of_a_message(spark):
+    decoded, rejects = trades.decode_trades(trade_messages(spark), on_error="truncate")
+    got = sorted((r.offset, r.position) for r in decoded.where("offset = 1").collect())
+    assert got == [(1, 0), (1, 1)]  # element 2 is bad, so element 3 goes too
+    assert (1, 3) in {(r.offset, r.position) for r in rejects.collect()}
+
+
+def test_latest_occurrence_across_partitions(spark):
+    rows = [message(5, [trade(1, qty="1")], minutes=5), message(9, [trade(1, qty="2")], minutes=1)]
+    other = ("0", json.dumps({"result": [trade(1, qty="3")]}), "trades", 1, 0, T0 + dt.timedelta(minutes=3))
+    msgs = spark.createDataFrame(rows + [other], MESSAGES)
+    # Partition 0's latest is offset 9 (older timestamp); partition 1's message is newer still.
+    assert trades.trade_table(msgs).collect()[0].quantity == Decimal("3.00000000")
+    msgs2 = spark.createDataFrame(rows + [other[:5] + (T0,)], MESSAGES)
+    assert trades.trade_table(msgs2).collect()[0].quantity == Decimal("2.00000000")

@@ -93,3 +93,14 @@ def test_era_job_routes_years(spark, tmp_path):
     late = [ln for p in (tmp_path / "era" / "era=from_1930").glob("part-*") for ln in p.read_text().splitlines()]
     assert [ln.split("\t")[0] for ln in early] == ["1929", "1928"]
     assert [ln.split("\t")[0] for ln in late] == ["1931", "1930"]
+
+
+def test_mean_modes_and_partial_merge(spark):
+    from strata.operators.relational import merge_partial_means
+    lines = [line(stamp="195001011200", temp="+0001"), line(stamp="195001011300", temp="+0002"),
+             line(stamp="195001011400", temp="+0002")]
+    readings = decode_weather(lines_df(spark, lines))[0]
+    assert abs(weather.yearly_means(readings, "float").collect()[0].mean_temperature - 5 / 3) < 1e-6
+    assert weather.yearly_means(readings, "truncate").collect()[0].mean_temperature == 1
+    partials = spark.createDataFrame([(1950, 1, 1), (1950, 4, 2)], "year int, sum long, count long")
+    assert merge_partial_means(partials, ["year"]).collect()[0].mean == 5 / 3
