@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
@@ -62,12 +62,16 @@ def heavy_hitters(spark: SparkSession, items: DataFrame, col: str, k: int,
     ``min_share`` of all occurrences are dropped. Returns ``item, n``.
     """
     capacity = capacity or max(10 * k, int(1 / min_share) + 1)
-    candidates = heavy_hitter_candidates(items, col, capacity).select("item")
-    total = items.where(F.col(col).isNotNull()).count()
-    exact = (items.select(F.col(col).alias("item"))
-             .join(F.broadcast(candidates), "item", "left_semi")
-             .groupBy("item").agg(F.count(F.lit(1)).alias("n")))
-    return (exact.where(F.col("n") >= F.lit(total * min_share))
+    candidates = heavy_hitter_candidates(items, col, capacity).select("item", F.lit(True).alias("_cand"))
+    # One more pass counts the candidates exactly and, in the same aggregate,
+    # everything else under a null key, which yields the total T as well.
+    tallied = (items.where(F.col(col).isNotNull()).select(F.col(col).alias("item"))
+               .join(F.broadcast(candidates), "item", "left")
+               .groupBy(F.when(F.col("_cand"), F.col("item")).alias("item"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy())  # over at most capacity + 1 rows
+    return (tallied.withColumn("_total", total)
+            .where(F.col("item").isNotNull() & (F.col("n") >= F.col("_total") * F.lit(min_share)))
             .orderBy(F.col("n").desc(), F.col("item")).limit(k)
             .select("item", "n"))
 
