@@ -2,7 +2,8 @@
 
 INPUT is a text file or folder, a Parquet table file, or (for the catalogue,
 payroll and report jobs) a folder holding the input tables; OUTPUT is the
-location the job writes, replaced on a rerun. Streaming jobs keep running
+location the job writes; an existing OUTPUT is an error unless ``--replace``
+asks for it to be replaced. Streaming jobs keep running
 with 10-second micro-batches until stopped; their checkpoint lives under
 OUTPUT, so starting them again resumes where they stopped.
 """
@@ -11,13 +12,14 @@ from __future__ import annotations
 
 import argparse
 
+from strata.operators.sinks import KEEP, REPLACE
 from strata.plans import audience, text, weather, weblogs
 from strata.session import build_session
 from strata.streaming import postings as posting_stream, spool, trades as trade_stream
 
-JOBS = {
+BATCH_JOBS = {
     "word_count": text.run_word_count,
-    "word_count_tokenized": lambda s, i, o: text.run_word_count(s, i, o, "delimiters"),
+    "word_count_tokenized": lambda s, i, o, mode: text.run_word_count(s, i, o, "delimiters", mode),
     "word_count_single_space": text.run_word_count_single_space,
     "frequent_words": text.run_frequent_words,
     "frequent_word_chars": text.run_frequent_word_chars,
@@ -25,7 +27,7 @@ JOBS = {
     "word_count_two_shards": text.run_word_count_two_shards,
     "weather_decode": weather.run_weather_decode,
     "yearly_mean_temperature": weather.run_yearly_mean,
-    "yearly_mean_descending": lambda s, i, o: weather.run_yearly_mean(s, i, o, descending=True),
+    "yearly_mean_descending": lambda s, i, o, mode: weather.run_yearly_mean(s, i, o, True, mode),
     "yearly_mean_by_era": weather.run_yearly_mean_by_era,
     "station_temperature_listing": weather.run_station_temperature_listing,
     "distinct_valid_readings": weather.run_distinct_valid_readings,
@@ -36,6 +38,9 @@ JOBS = {
     "access_log_parse": weblogs.run_access_log_parse,
     "status_count_in_period": weblogs.run_status_count_in_period,
     "frequent_clients": weblogs.run_frequent_clients,
+}
+# Streams append to their own batch folders and resume from their checkpoint.
+STREAM_JOBS = {
     "posting_stream_append": posting_stream.run_posting_stream_append,
     "trade_stream_upsert": trade_stream.run_trade_stream_upsert,
     "spool_ingest": spool.run_spool_ingest,
@@ -44,13 +49,17 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*BATCH_JOBS, *STREAM_JOBS]))
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--master", default=None, help="only for local runs, e.g. local[8]")
+    parser.add_argument("--replace", action="store_true", help="replace an existing batch output")
     args = parser.parse_args(argv)
     spark = build_session(f"strata-{args.job}", args.master)
-    JOBS[args.job](spark, args.input, args.output)
+    if args.job in STREAM_JOBS:
+        STREAM_JOBS[args.job](spark, args.input, args.output)
+    else:
+        BATCH_JOBS[args.job](spark, args.input, args.output, mode=REPLACE if args.replace else KEEP)
 
 
 if __name__ == "__main__":

@@ -66,7 +66,7 @@ def keyed_create(spark: SparkSession, path: str, families: list[str] | tuple[str
     simply the newest one.
     """
     table = KeyedTable(path, tuple(families))
-    spark.createDataFrame([], CELL_SCHEMA).write.mode("overwrite").parquet(_next_snapshot(spark, table))
+    spark.createDataFrame([], CELL_SCHEMA).write.parquet(_next_snapshot(spark, table))
     return table
 
 
@@ -86,7 +86,7 @@ def keyed_put(spark: SparkSession, table: KeyedTable, writes: DataFrame) -> None
     """
     merged = resolve_cells(read_cells(spark, table).unionByName(writes.select(
         "row_key", "family", "qualifier", "value", F.col("version").cast("bigint"))), table.families)
-    merged.write.mode("overwrite").parquet(_next_snapshot(spark, table))
+    merged.write.parquet(_next_snapshot(spark, table))
 
 
 def keyed_update(spark: SparkSession, table: KeyedTable, changes: DataFrame) -> None:

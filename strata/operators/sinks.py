@@ -1,6 +1,7 @@
 """Writers: delimited text, tuples, shards, routed buckets, named files, Avro.
 
-All writes are distributed and use ``overwrite`` so a rerun replaces the
+All writes are distributed. A writer refuses to touch an existing output
+unless the caller passes ``mode=REPLACE``, which makes a rerun replace the
 earlier output. Single-file outputs are opt-in: they sort in parallel and only
 the final write runs in one task.
 """
@@ -13,25 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.sources.files import AVRO_FORMAT
 
+# Write modes: fail if the output exists (the default), or replace it on request.
+KEEP = "errorifexists"
+REPLACE = "overwrite"
+
 
 def delimited_line(df: DataFrame, sep: str = "\t") -> Column:
     """The row's fields as text joined by ``sep``, written as-is (no quoting)."""
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
 
 
-def write_delimited(df: DataFrame, out: str, sep: str = "\t", single_file: bool = False) -> None:
+def write_delimited(df: DataFrame, out: str, sep: str = "\t", single_file: bool = False,
+                    mode: str = KEEP) -> None:
     """Headerless delimited lines, one part file per partition, fields unquoted."""
-    write_text(df, out, delimited_line(df, sep), single_file)
+    write_text(df, out, delimited_line(df, sep), single_file, mode)
 
 
-def write_with_header(df: DataFrame, out: str, sep: str = "\t", single_file: bool = True) -> None:
+def write_with_header(df: DataFrame, out: str, sep: str = "\t", single_file: bool = True,
+                      mode: str = KEEP) -> None:
     """Delimited text with one header line of column names and Unix line ends.
 
     Fields holding the separator, a quote or a line break are quoted (quotes
     doubled), so any text survives a round trip through :func:`read_with_header`.
     """
     frame = df.coalesce(1) if single_file else df
-    (frame.write.mode("overwrite").option("sep", sep).option("header", True)
+    (frame.write.mode(mode).option("sep", sep).option("header", True)
      .option("lineSep", "\n").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out))
@@ -51,29 +58,29 @@ def format_tuple(*cols: Column | str) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
-def write_text(df: DataFrame, out: str, text: Column, single_file: bool = False) -> None:
+def write_text(df: DataFrame, out: str, text: Column, single_file: bool = False, mode: str = KEEP) -> None:
     """One line of ``text`` per row; optionally a single file."""
     frame = df.select(text.alias("value"))
     if single_file:
         frame = frame.coalesce(1)
-    frame.write.mode("overwrite").text(out)
+    frame.write.mode(mode).text(out)
 
 
-def write_tuples(df: DataFrame, out: str, single_file: bool = False) -> None:
+def write_tuples(df: DataFrame, out: str, single_file: bool = False, mode: str = KEEP) -> None:
     """``(a,b)`` lines, or bare values for a one-column frame."""
     text = format_tuple(*df.columns) if len(df.columns) > 1 else F.col(df.columns[0]).cast("string")
-    write_text(df, out, text, single_file)
+    write_text(df, out, text, single_file, mode)
 
 
 def write_hash_sharded(df: DataFrame, keys: list[str], out: str, shards: int = 2,
-                       sep: str = "\t") -> None:
+                       sep: str = "\t", mode: str = KEEP) -> None:
     """``shards`` key-disjoint files, each sorted by the keys.
 
     An explicit partition count is never coalesced by adaptive execution, so
     exactly one file per non-empty shard is written.
     """
     frame = df.repartition(shards, *keys).sortWithinPartitions(*keys)
-    frame.select(delimited_line(df, sep).alias("value")).write.mode("overwrite").text(out)
+    frame.select(delimited_line(df, sep).alias("value")).write.mode(mode).text(out)
 
 
 def split_last(value: Column, sep: str = "\t") -> tuple[Column, Column]:
@@ -88,7 +95,7 @@ def shard_of_file(path_col: Column) -> Column:
 
 
 def write_range_routed(df: DataFrame, bucket: str, out: str, *order: Column,
-                       sep: str = "\t") -> None:
+                       sep: str = "\t", mode: str = KEEP) -> None:
     """One output folder per bucket value, rows ordered by ``order`` inside.
 
     The bucket is a column, so the boundary is exact (a sampled range
@@ -97,11 +104,11 @@ def write_range_routed(df: DataFrame, bucket: str, out: str, *order: Column,
     rest = df.drop(bucket)
     (df.repartition(bucket).sortWithinPartitions(bucket, *order)
      .select(bucket, delimited_line(rest, sep).alias("value"))
-     .write.mode("overwrite").partitionBy(bucket).text(out))
+     .write.mode(mode).partitionBy(bucket).text(out))
 
 
 def write_single_named(spark: SparkSession, df: DataFrame, out: str, basename: str,
-                       order: list[Column] | None = None, sep: str = "\t") -> str:
+                       order: list[Column] | None = None, sep: str = "\t", mode: str = KEEP) -> str:
     """Write ``df`` as one delimited file called ``basename`` inside ``out``.
 
     The sort runs over all partitions; ``coalesce(1)`` then only concatenates
@@ -110,7 +117,7 @@ def write_single_named(spark: SparkSession, df: DataFrame, out: str, basename: s
     """
     frame = df.orderBy(*order) if order else df
     frame.select(delimited_line(df, sep).alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(out)
+        .write.mode(mode).text(out)
     return rename_part_file(spark, out, basename)
 
 
@@ -133,21 +140,22 @@ def avro_record_schema(name: str, fields: list[tuple[str, str, str]]) -> str:
 
 
 def write_avro_records(df: DataFrame, out: str, schema_json: str | None = None,
-                       single_file: bool = False) -> None:
+                       single_file: bool = False, mode: str = KEEP) -> None:
     """Avro container files, optionally under a user record schema."""
     frame = df.coalesce(1) if single_file else df
-    writer = frame.write.mode("overwrite").format(AVRO_FORMAT)
+    writer = frame.write.mode(mode).format(AVRO_FORMAT)
     if schema_json:
         writer = writer.option("avroSchema", schema_json)
     writer.save(out)
 
 
 def write_avro_pairs(df: DataFrame, out: str, key: list[str], value: list[str],
-                     schema_json: str | None = None) -> None:
+                     schema_json: str | None = None, mode: str = KEEP) -> None:
     """Avro ``{key, value}`` records; each side is a scalar (one column) or a record."""
     def side(cols: list[str]) -> Column:
         return F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-    write_avro_records(df.select(side(key).alias("key"), side(value).alias("value")), out, schema_json)
+    write_avro_records(df.select(side(key).alias("key"), side(value).alias("value")), out, schema_json,
+                       mode=mode)
 
 
 def order_by_avro_schema(df: DataFrame, schema_json: str) -> DataFrame:

@@ -87,7 +87,7 @@ def posting_messages_out(postings: DataFrame) -> DataFrame:
 
 
 def publish(postings: DataFrame, out: str, kafka_servers: str | None = None,
-            topic: str | None = None) -> None:
+            topic: str | None = None, mode: str = "errorifexists") -> None:
     """Write posting messages to a Kafka topic, or to a folder standing in for one."""
     messages = posting_messages_out(postings)
     if kafka_servers:
@@ -95,16 +95,16 @@ def publish(postings: DataFrame, out: str, kafka_servers: str | None = None,
          .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
     else:
         messages.select(F.lit(None).cast("string").alias("key"), "value", "source_offset") \
-            .write.mode("overwrite").parquet(out)
+            .write.mode(mode).parquet(out)
 
 
-def csv_to_json(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+def csv_to_json(spark: SparkSession, csv_path: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Quoted multi-line CSV with one header line to JSON Lines; returns the JSON rows.
 
     Null fields are written as JSON null rather than dropped.
     """
     rows = read_quoted_csv(spark, csv_path, POSTING_FIELDS_DDL, header=True, multiline=True)
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(out)
+    rows.write.mode(mode).option("ignoreNullFields", False).json(out)
     return spark.read.schema(POSTING_FIELDS_DDL).json(out)
 
 

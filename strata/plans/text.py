@@ -17,7 +17,7 @@ from strata.functions.text import (
 )
 from strata.operators.relational import having
 from strata.operators.sinks import (
-    avro_record_schema, shard_of_file, split_last, write_avro_records, write_delimited,
+    KEEP, avro_record_schema, shard_of_file, split_last, write_avro_records, write_delimited,
     write_hash_sharded, write_text, write_tuples,
 )
 from strata.operators.sketches import heavy_hitters
@@ -142,10 +142,10 @@ WORD_COUNT_AVRO_SCHEMA = avro_record_schema(
     "WordCount", [("key", "string", "ascending"), ("value", "int", "ascending")])
 
 
-def word_count_avro_files(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def word_count_avro_files(spark: SparkSession, lines: DataFrame, out: str, mode: str = KEEP) -> DataFrame:
     """Write the word count as Avro ``{key, value}`` records and read them back."""
     pairs = word_counts(lines).select(F.col("word").alias("key"), F.col("n").cast("int").alias("value"))
-    write_avro_records(pairs, out, WORD_COUNT_AVRO_SCHEMA)
+    write_avro_records(pairs, out, WORD_COUNT_AVRO_SCHEMA, mode=mode)
     return read_avro(spark, out)
 
 
@@ -155,9 +155,9 @@ def word_count_avro(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_sharded_files(spark: SparkSession, lines: DataFrame, out: str,
-                             shards: int = 2) -> DataFrame:
+                             shards: int = 2, mode: str = KEEP) -> DataFrame:
     """Write the word count as key-disjoint sorted shards; read back with shard numbers."""
-    write_hash_sharded(word_counts(lines), ["word"], out, shards)
+    write_hash_sharded(word_counts(lines), ["word"], out, shards, mode=mode)
     word, n = split_last(F.col("value"))
     return spark.read.text(out).select(word.alias("word"), n.cast("bigint").alias("n"),
                                        shard_of_file(F.input_file_name()).alias("shard"))
@@ -170,35 +170,39 @@ def word_count_two_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# Each job writes to ``out``; pass ``mode=REPLACE`` to let a rerun replace it.
 
-def run_word_count(spark: SparkSession, source: str, out: str, tokenizer: str = "whitespace") -> None:
-    """word TAB count lines, no header; a rerun replaces the output."""
-    write_delimited(word_counts(load_lines(spark, source), TOKENIZERS[tokenizer]), out)
+def run_word_count(spark: SparkSession, source: str, out: str, tokenizer: str = "whitespace",
+                   mode: str = KEEP) -> None:
+    """word TAB count lines, no header."""
+    write_delimited(word_counts(load_lines(spark, source), TOKENIZERS[tokenizer]), out, mode=mode)
 
 
-def run_word_count_single_space(spark: SparkSession, source: str, out: str) -> None:
+def run_word_count_single_space(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
     """``(word,n)`` lines in one text file."""
-    write_tuples(word_counts(load_lines(spark, source), tokens_space), out, single_file=True)
+    write_tuples(word_counts(load_lines(spark, source), tokens_space), out, single_file=True, mode=mode)
 
 
-def run_frequent_words(spark: SparkSession, source: str, out: str, threshold: int = 60) -> None:
+def run_frequent_words(spark: SparkSession, source: str, out: str, threshold: int = 60,
+                       mode: str = KEEP) -> None:
     """Frequent words one per line in one text file."""
     write_text(frequent_word_list(load_lines(spark, source), threshold), out, F.col("word"),
-               single_file=True)
+               single_file=True, mode=mode)
 
 
-def run_frequent_word_chars(spark: SparkSession, source: str, out: str, threshold: int = 60) -> None:
+def run_frequent_word_chars(spark: SparkSession, source: str, out: str, threshold: int = 60,
+                            mode: str = KEEP) -> None:
     """``(ch,n)`` lines in one text file."""
     write_tuples(char_counts(frequent_word_list(load_lines(spark, source), threshold)), out,
-                 single_file=True)
+                 single_file=True, mode=mode)
 
 
-def run_word_count_avro(spark: SparkSession, source: str, out: str) -> None:
-    word_count_avro_files(spark, load_lines(spark, source), out)
+def run_word_count_avro(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    word_count_avro_files(spark, load_lines(spark, source), out, mode)
 
 
-def run_word_count_two_shards(spark: SparkSession, source: str, out: str) -> None:
-    word_count_sharded_files(spark, load_lines(spark, source), out)
+def run_word_count_two_shards(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    word_count_sharded_files(spark, load_lines(spark, source), out, mode=mode)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.operators.relational import group_argmax
 from strata.operators.sinks import (
-    avro_record_schema, order_by_avro_schema, write_avro_records, write_delimited,
+    KEEP, avro_record_schema, order_by_avro_schema, write_avro_records, write_delimited,
     write_range_routed, write_single_named, write_text,
 )
 from strata.operators.sketches import approx_quantiles
@@ -127,19 +127,20 @@ YEARLY_MAX_SCHEMA = avro_record_schema(
      ("station_id", "string", "ascending")])
 
 
-def write_distinct_valid_readings(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
+def write_distinct_valid_readings(spark: SparkSession, readings: DataFrame, out: str,
+                                  mode: str = KEEP) -> DataFrame:
     """Distinct valid readings as Avro in schema order; returns the rows read back."""
     distinct = (valid_readings(readings)
                 .select(F.col("station_id").alias("stationId"), "temperature", "year").distinct())
     write_avro_records(order_by_avro_schema(distinct, DISTINCT_READINGS_SCHEMA), out,
-                       DISTINCT_READINGS_SCHEMA)
+                       DISTINCT_READINGS_SCHEMA, mode=mode)
     return read_avro(spark, out).select(F.col("stationId").alias("station_id"), "temperature", "year")
 
 
-def write_yearly_maxima(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
+def write_yearly_maxima(spark: SparkSession, readings: DataFrame, out: str, mode: str = KEEP) -> DataFrame:
     """Yearly maxima as Avro, latest year first; returns the rows read back."""
     maxima = yearly_maxima(readings).select("year", "max_temperature", "station_id")
-    write_avro_records(maxima.orderBy(F.col("year").desc()), out, YEARLY_MAX_SCHEMA)
+    write_avro_records(maxima.orderBy(F.col("year").desc()), out, YEARLY_MAX_SCHEMA, mode=mode)
     return read_avro(spark, out)
 
 
@@ -199,41 +200,42 @@ def approx_yearly_temperature_median(spark: SparkSession, base_dir: str) -> Data
 
 # ---------------------------------------------------------------- jobs
 
-def run_weather_decode(spark: SparkSession, source: str, out: str) -> None:
+def run_weather_decode(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
     """Readings as Parquet under ``out/readings``, short lines as text under ``out/rejects``."""
     readings, rejects = decode_weather(load_lines(spark, source))
-    readings.write.mode("overwrite").parquet(f"{out}/readings")
-    write_text(rejects, f"{out}/rejects", F.col("line"))
+    readings.write.mode(mode).parquet(f"{out}/readings")
+    write_text(rejects, f"{out}/rejects", F.col("line"), mode=mode)
 
 
-def run_yearly_mean(spark: SparkSession, source: str, out: str, descending: bool = False) -> None:
+def run_yearly_mean(spark: SparkSession, source: str, out: str, descending: bool = False,
+                    mode: str = KEEP) -> None:
     """year TAB mean lines; with ``descending`` the latest year comes first."""
     means = yearly_means(readings_of(load_lines(spark, source)))
     if descending:
         means = means.orderBy(F.col("year").desc())
-    write_delimited(means, out, single_file=descending)
+    write_delimited(means, out, single_file=descending, mode=mode)
 
 
 def run_yearly_mean_by_era(spark: SparkSession, source: str, out: str,
-                           boundary: int = ERA_BOUNDARY) -> None:
+                           boundary: int = ERA_BOUNDARY, mode: str = KEEP) -> None:
     """One output folder per era (``era=before_1930``, ``era=from_1930``), latest year first."""
     means = with_era(yearly_means(readings_of(load_lines(spark, source))), boundary)
-    write_range_routed(means, "era", out, F.col("year").desc())
+    write_range_routed(means, "era", out, F.col("year").desc(), mode=mode)
 
 
 def run_station_temperature_listing(spark: SparkSession, source: str, out: str,
-                                    basename: str = "StationTempRecord") -> str:
+                                    basename: str = "StationTempRecord", mode: str = KEEP) -> str:
     """Every reading as station TAB temperature TAB year, in one named file."""
     listing = readings_of(load_lines(spark, source)).select("station_id", "temperature", "year")
-    return write_single_named(spark, listing, out, basename, listing_order())
+    return write_single_named(spark, listing, out, basename, listing_order(), mode=mode)
 
 
-def run_distinct_valid_readings(spark: SparkSession, source: str, out: str) -> None:
-    write_distinct_valid_readings(spark, readings_of(load_lines(spark, source)), out)
+def run_distinct_valid_readings(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    write_distinct_valid_readings(spark, readings_of(load_lines(spark, source)), out, mode)
 
 
-def run_yearly_max_temperature(spark: SparkSession, source: str, out: str) -> None:
-    write_yearly_maxima(spark, readings_of(load_lines(spark, source)), out)
+def run_yearly_max_temperature(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    write_yearly_maxima(spark, readings_of(load_lines(spark, source)), out, mode)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.operators.relational import having
-from strata.operators.sinks import write_text
+from strata.operators.sinks import KEEP, write_text
 from strata.operators.sketches import approx_distinct
 from strata.session import read_table, spread
 from strata.sources.access_log import is_ipv4, parse_access_log
@@ -103,25 +103,26 @@ def approx_distinct_clients_per_day(spark: SparkSession, base_dir: str) -> DataF
 
 # ---------------------------------------------------------------- jobs
 
-def run_access_log_parse(spark: SparkSession, source: str, out: str) -> None:
+def run_access_log_parse(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
     """Parsed rows as Parquet under ``out/parsed``; unparsed lines unchanged under ``out/rejects``."""
     parsed, rejects = parse_access_log(load_lines(spark, source))
-    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
-    write_text(rejects, f"{out}/rejects", F.col("line"))
+    parsed.write.mode(mode).parquet(f"{out}/parsed")
+    write_text(rejects, f"{out}/rejects", F.col("line"), mode=mode)
 
 
-def run_status_count_in_period(spark: SparkSession, source: str, out: str) -> None:
+def run_status_count_in_period(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
     """One single-line text output per setting: ``out/status=<s>_from=<day>``."""
     counts = status_counts_in_periods(parse_access_log(load_lines(spark, source))[0])
     for row in counts.collect():  # one small row per fixed setting
         target = f"{out}/status={row.status}_from={row.period_start:%Y-%m-%d}"
-        write_text(spark.range(1), target, F.lit(str(row.n)), single_file=True)
+        write_text(spark.range(1), target, F.lit(str(row.n)), single_file=True, mode=mode)
 
 
-def run_frequent_clients(spark: SparkSession, source: str, out: str, at_least: int = 20) -> None:
+def run_frequent_clients(spark: SparkSession, source: str, out: str, at_least: int = 20,
+                         mode: str = KEEP) -> None:
     """Frequent hosts one per line."""
     parsed = parse_access_log(load_lines(spark, source))[0]
-    write_text(having(client_counts(parsed), at_least=at_least), out, F.col("host"))
+    write_text(having(client_counts(parsed), at_least=at_least), out, F.col("host"), mode=mode)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans.postings import POSTING_COLUMNS, decode_postings
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
-from strata.streaming.runtime import BATCH_COLUMN, read_batches, run_until_done, start
+from strata.streaming.runtime import read_batches, run_until_done, start, write_batch_once
 
 
 def append_postings(messages: DataFrame, table: str, rejects: str, checkpoint: str,
                     trigger: str | None = None):
     """Decode each micro-batch and append it to ``table``; bad messages go to ``rejects``.
 
-    Both outputs of batch ``n`` are written into their own ``batch_id=n``
-    folders with overwrite, so a replayed batch replaces its own rows and a
-    restart resumes after the last committed batch. Row ids come from the
+    Both outputs of batch ``n`` are written once into their own ``batch_id=n``
+    folders, so a replayed batch adds nothing and a restart resumes after the
+    last committed batch. Row ids come from the
     source position, so they are the same on every rerun.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         postings, bad = decode_postings(batch)
-        postings.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{rejects}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(postings, table, batch_id)
+        write_batch_once(bad, rejects, batch_id)
         batch.unpersist()
     return start(messages, checkpoint, sink=write, trigger=trigger)
 

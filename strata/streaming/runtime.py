@@ -1,10 +1,12 @@
 """Starting streams, replay-safe batch tables and reading their current state.
 
 A *batch table* is a folder with one sub-folder per micro-batch,
-``batch_id=<n>``. A batch is written with ``overwrite`` into its own folder,
-so re-running batch ``n`` after a failure replaces exactly what it wrote
-before. Readers either take every batch (append tables) or, per key, the row
-from the newest batch (running results and upserts).
+``batch_id=<n>``. A batch folder is written once: a replay of batch ``n``
+after a restart finds its committed folder (the ``_SUCCESS`` marker) and
+writes nothing, while a folder left without the marker by an attempt that
+died mid-write is written again. Readers either take every batch (append
+tables) or, per key, the row from the newest batch (running results and
+upserts).
 """
 
 from __future__ import annotations
@@ -14,13 +16,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
+def write_batch_once(frame: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's folder unless that batch was already committed."""
+    folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+    spark = frame.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return
+    # Only an uncommitted attempt of this same batch can be in the way.
+    frame.write.mode("overwrite" if path_exists(spark, folder) else "errorifexists").format(fmt).save(folder)
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch into its own folder."""
+    """A ``foreachBatch`` function writing each batch into its own folder, once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(batch, path, batch_id, fmt)
     return write
 
 

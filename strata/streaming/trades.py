@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_trades, level
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
-from strata.streaming.runtime import BATCH_COLUMN, read_batches, run_until_done, start
+from strata.streaming.runtime import read_batches, run_until_done, start, write_batch_once
 
 LOG_COLUMNS = DECODED_COLUMNS + ["timestamp"]
 
@@ -33,8 +33,8 @@ def log_trades(messages: DataFrame, log: str, rejects: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         trades, bad = decode_trades(batch, carry=["timestamp"])
-        trades.write.mode("overwrite").parquet(f"{log}/{BATCH_COLUMN}={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{rejects}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(trades, log, batch_id)
+        write_batch_once(bad, rejects, batch_id)
         batch.unpersist()
     return start(messages, checkpoint, sink=write, trigger=trigger)
 
@@ -102,7 +102,7 @@ def volume_stream(messages: DataFrame, deltas: str, checkpoint: str, trigger: st
 
 def _delta_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(batch, path, batch_id)
     return write
 
 

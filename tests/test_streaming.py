@@ -61,7 +61,7 @@ def test_batch_writer_replay_is_idempotent(spark, tmp_path):
     rows = spark.range(5)
     write = batch_writer(path)
     write(rows, 3)
-    write(rows, 3)  # a replayed micro-batch overwrites its own folder
+    write(rows, 3)  # a replayed micro-batch finds its folder committed and adds nothing
     write(rows, 4)
     assert read_batches(spark, path).count() == 10
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.text import characters, tokens_delimiters, tokens_space, tokens_whitespace
+from strata.operators.sinks import REPLACE
 from strata.plans import text
 
 LINES = [
@@ -117,6 +119,8 @@ def test_word_count_job_writes_tab_lines(spark, tmp_path):
     source, out = str(tmp_path / "in.txt"), str(tmp_path / "out")
     (tmp_path / "in.txt").write_text("b a\na\n", encoding="utf-8")
     text.run_word_count(spark, source, out)
-    text.run_word_count(spark, source, out)  # a rerun replaces the output
+    with pytest.raises(Exception):
+        text.run_word_count(spark, source, out)  # an existing output is kept by default
+    text.run_word_count(spark, source, out, mode=REPLACE)  # and replaced on request
     lines = sorted(ln for p in (tmp_path / "out").glob("part-*") for ln in p.read_text().splitlines())
     assert lines == ["a\t2", "b\t1"]
