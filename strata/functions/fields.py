@@ -25,6 +25,14 @@ def signed_int(col: Column, digits: int) -> Column:
     return F.when(col.rlike(f"^[+-][0-9]{{{digits}}}$"), col.cast("int"))
 
 
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal; a Python datetime keeps its wall clock in any session time zone."""
+    if isinstance(value, Column):
+        return value
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def wall_clock(year: Column, month: Column, day: Column,
                hour: Column, minute: Column, second: Column) -> Column:
     """A ``timestamp_ntz`` from parts; null when they name no real time."""

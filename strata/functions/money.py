@@ -24,4 +24,4 @@ def whole_dollars(col: Column) -> Column:
 
 def annualize(rate: Column, hours: Column, weeks: int = 52) -> Column:
     """Hourly rate x weekly hours x weeks, exact to the cent; null if either is null."""
-    return (rate * hours * F.lit(weeks)).cast(MONEY)
+    return (rate * hours * F.lit(weeks)).try_cast(MONEY)

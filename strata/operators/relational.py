@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from strata.functions.fields import wall_clock_literal
+
 # Small sides are broadcast only after their row count is checked against this.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -47,8 +49,12 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
 
 
 def filter_period(df: DataFrame, col: str, start, end) -> DataFrame:
-    """Rows strictly inside ``(start, end)``: both ends exclusive."""
-    return df.where((F.col(col) > F.lit(start)) & (F.col(col) < F.lit(end)))
+    """Rows strictly inside ``(start, end)``: both ends exclusive.
+
+    Python datetimes are taken as wall-clock times (``timestamp_ntz``), so the
+    bounds do not move with the session time zone.
+    """
+    return df.where((F.col(col) > wall_clock_literal(start)) & (F.col(col) < wall_clock_literal(end)))
 
 
 def having(counts: DataFrame, col: str = "n", at_least=None, below=None) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from strata.functions.fields import wall_clock_literal
 from strata.operators.relational import having
 from strata.operators.sinks import KEEP, write_text
 from strata.operators.sketches import approx_distinct
@@ -36,12 +37,12 @@ def status_counts_in_periods(parsed: DataFrame, settings=PERIOD_SETTINGS) -> Dat
     All settings are counted in a single scan with conditional counts, then
     unpivoted to rows.
     """
-    counts = [F.count(F.when((F.col("status") == s) & (F.col("ts") > F.lit(a)) & (F.col("ts") < F.lit(b)),
-                             F.lit(1))).alias(f"n{i}")
+    counts = [F.count(F.when((F.col("status") == s) & (F.col("ts") > wall_clock_literal(a))
+                             & (F.col("ts") < wall_clock_literal(b)), F.lit(1))).alias(f"n{i}")
               for i, (s, a, b) in enumerate(settings)]
     rows = F.array(*[F.struct(F.lit(s).cast("int").alias("status"),
-                              F.lit(a).cast("timestamp_ntz").alias("period_start"),
-                              F.lit(b).cast("timestamp_ntz").alias("period_end"),
+                              wall_clock_literal(a).alias("period_start"),
+                              wall_clock_literal(b).alias("period_end"),
                               F.col(f"n{i}").alias("n"))
                      for i, (s, a, b) in enumerate(settings)])
     return parsed.agg(*counts).select(F.inline(rows))

@@ -58,3 +58,16 @@ def test_daily_counts_use_wall_clock_day(spark):
     parsed = parse_access_log(lines_df(spark))[0]
     got = {(r.day, r.status): (r.n, r.n_hosts) for r in weblogs.daily_counts(parsed).collect()}
     assert got[(dt.date(2004, 3, 7), 404)] == (2, 1)
+
+
+def test_period_bounds_ignore_session_time_zone(spark):
+    parsed = parse_access_log(lines_df(spark))[0]
+    before = sorted(tuple(r) for r in weblogs.status_counts_in_periods(parsed).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = sorted(tuple(r) for r in weblogs.status_counts_in_periods(parsed).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
+    assert before[0][1] == dt.datetime(2004, 3, 7)
