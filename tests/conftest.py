@@ -40,14 +40,30 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(small_dir):
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(small_dir):
+    return duck_over(small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_over(odd_dir)
+
+
 def _norm(v):
     if isinstance(v, (float, decimal.Decimal)):
         return float(v)
