@@ -122,7 +122,7 @@ def employee_table_from_csv(spark: SparkSession, csv_dir: str, table: str = "pay
     return load_employee_table(spark, table, csv_dir, fresh_path(spark, table), loads=2)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 _PAY_SQL = """
 SELECT *, TRY_CAST(substr(annual_salary, 2) AS DECIMAL(18,2)) AS annual,

@@ -143,7 +143,7 @@ def read_messages_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 POSTINGS_TABLE_SQL = """
 SELECT substr(sha256(concat_ws(chr(1), topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR))), 1, 32)

@@ -60,7 +60,7 @@ def profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_view(spark, _loaded(spark, base_dir), SCANNED_CELLS, VIEW_TYPES, VIEW_NAME)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 _WINNING_CELLS_SQL = """
 SELECT row_key, family, qualifier, value FROM (

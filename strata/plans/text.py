@@ -205,7 +205,7 @@ def run_word_count_two_shards(spark: SparkSession, source: str, out: str, mode:
     word_count_sharded_files(spark, load_lines(spark, source), out, mode=mode)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Each constant states a job's result over the tables registered as views.
 
 _WHITESPACE_TOKENS_SQL = r"""

@@ -238,7 +238,7 @@ def run_yearly_max_temperature(spark: SparkSession, source: str, out: str, mode:
     write_yearly_maxima(spark, readings_of(load_lines(spark, source)), out, mode)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 WEATHER_READINGS_SQL = r"""
 WITH sliced AS (

@@ -126,7 +126,7 @@ def run_frequent_clients(spark: SparkSession, source: str, out: str, at_least: i
     write_text(having(client_counts(parsed), at_least=at_least), out, F.col("host"), mode=mode)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 ACCESS_LOG_PARSE_SQL = r"""
 WITH g AS (
