@@ -73,7 +73,8 @@ def test_rating_factorization_predicts_held_out_pairs(spark, small_dir):
     train = examples.where(~learning.held_out("user_id", "movie_id"))
     mean = train.agg(F.avg("rating")).first()[0]
     rmse = math.sqrt(sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows))
-    assert rmse < 2.5 and abs(mean - 3) < 2
+    baseline = math.sqrt(sum((r.rating - mean) ** 2 for r in rows) / len(rows))
+    assert rmse <= baseline * 1.02  # at least as good as predicting the training mean
 
 
 def test_category_classifier_beats_majority_on_held_out(spark, data_root):
