@@ -19,23 +19,33 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_trades, level
+from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_occurrences, latest_trades, level
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
-from strata.streaming.runtime import read_batches, run_until_done, start, write_batch_once
+from strata.session import path_exists
+from strata.streaming.runtime import BATCH_COLUMN, read_batches, run_until_done, start, write_batch_once
 
 LOG_COLUMNS = DECODED_COLUMNS + ["timestamp"]
 
 
 def log_trades(messages: DataFrame, log: str, rejects: str, checkpoint: str,
-               trigger: str | None = None):
-    """Append every decoded trade occurrence (and every reject) per micro-batch."""
+               trigger: str | None = None, snapshots: str | None = None, compact_every: int = 0):
+    """Append every decoded trade occurrence (and every reject) per micro-batch.
+
+    With ``snapshots`` and ``compact_every``, every ``compact_every``-th batch
+    also folds the newest snapshot and the batches after it into a new
+    snapshot holding one row per trade id, so reading the keyed table never
+    has to resolve the whole history. Snapshots are written once, so a
+    replayed batch leaves them as they are.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         trades, bad = decode_trades(batch, carry=["timestamp"])
         write_batch_once(trades, log, batch_id)
         write_batch_once(bad, rejects, batch_id)
         batch.unpersist()
+        if snapshots and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_trade_table(batch.sparkSession, log, snapshots, batch_id)
     return start(messages, checkpoint, sink=write, trigger=trigger)
 
 
@@ -43,9 +53,41 @@ def read_trade_log(spark: SparkSession, log: str) -> DataFrame:
     return read_batches(spark, log).select(*LOG_COLUMNS)
 
 
-def read_trade_table(spark: SparkSession, log: str) -> DataFrame:
-    """The keyed trade table: latest values of every trade id in the log."""
-    return latest_trades(read_trade_log(spark, log))
+def _newest_snapshot(spark: SparkSession, snapshots: str | None, upto: int | None = None) -> int | None:
+    """Batch id of the newest committed snapshot (at most ``upto``), or None."""
+    if not snapshots or not path_exists(spark, snapshots):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
+            if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    done = [d for d in done if upto is None or d <= upto]
+    return max(done) if done else None
+
+
+def _occurrences(spark: SparkSession, log: str, snapshots: str | None, upto: int | None = None) -> DataFrame:
+    """The newest snapshot's rows plus every logged occurrence after it (up to batch ``upto``)."""
+    through = _newest_snapshot(spark, snapshots, upto)
+    rows = read_batches(spark, log)
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+    if through is None:
+        return rows.select(*LOG_COLUMNS)
+    base = spark.read.parquet(f"{snapshots}/{BATCH_COLUMN}={through}").select(*LOG_COLUMNS)
+    return base.unionByName(rows.where(F.col(BATCH_COLUMN) > through).select(*LOG_COLUMNS))
+
+
+def compact_trade_table(spark: SparkSession, log: str, snapshots: str, through: int) -> None:
+    """Write the latest occurrence of every trade id up to batch ``through`` as a snapshot."""
+    latest = latest_occurrences(_occurrences(spark, log, snapshots, upto=through))
+    write_batch_once(latest.select(*LOG_COLUMNS), snapshots, through)
+
+
+def read_trade_table(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
+    """The keyed trade table: latest values of every trade id (snapshot plus newer batches)."""
+    return latest_trades(_occurrences(spark, log, snapshots))
 
 
 # ------------------------------------------------------------ running volume
@@ -144,6 +186,11 @@ def trade_stream_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_trade_stream_upsert(spark: SparkSession, source: str, out: str, trigger: str | None = "10 seconds",
                             kafka_servers: str | None = None, topic: str | None = None) -> None:
-    """Standalone job: trade log under ``out/trades``, rejects, checkpoint; 10 s batches."""
+    """Standalone job: trade log under ``out/trades``, snapshots, rejects, checkpoint; 10 s batches.
+
+    Every 30 batches (about five minutes) the keyed table is compacted into a
+    snapshot; read it with ``read_trade_table(spark, out + "/trades", out + "/snapshots")``.
+    """
     messages = message_stream(spark, source, kafka_servers=kafka_servers, topic=topic)
-    log_trades(messages, f"{out}/trades", f"{out}/rejects", f"{out}/_checkpoint", trigger).awaitTermination()
+    log_trades(messages, f"{out}/trades", f"{out}/rejects", f"{out}/_checkpoint", trigger,
+               snapshots=f"{out}/snapshots", compact_every=30).awaitTermination()

@@ -106,3 +106,17 @@ def test_posting_append_and_spool_restart(spark, small_dir, tmp_path):
         (spool_in / f"log-{i}.txt").write_text("".join(x + "\n" for x in chunk), encoding="utf-8")
         spool.ingest_folder(spark, str(spool_in), events, str(tmp_path / "spool_ckpt"))
     assert sorted(r.line for r in spool.read_events(spark, events).collect()) == sorted(lines)
+
+
+def test_compacted_trade_table_equals_full_resolution(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    split_table(f"{small_dir}/trade_messages.parquet", str(inbox), 5, "offset")
+    log, snaps = str(tmp_path / "log"), str(tmp_path / "snapshots")
+    messages = message_stream(spark, str(inbox), max_files_per_trigger=1)
+    run_until_done(trade_stream.log_trades(messages, log, str(tmp_path / "rej"), str(tmp_path / "ckpt"),
+                                           snapshots=snaps, compact_every=2))
+    assert sorted(p.name for p in (tmp_path / "snapshots").iterdir()) == ["batch_id=1", "batch_id=3"]
+    expected = trades.trade_table(spark.read.parquet(f"{small_dir}/trade_messages.parquet"))
+    assert_same_rows(trade_stream.read_trade_table(spark, log, snaps).collect(), expected.collect())
+    assert_same_rows(trade_stream.read_trade_table(spark, log).collect(), expected.collect())
