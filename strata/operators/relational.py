@@ -167,12 +167,12 @@ def running_max_before(df: DataFrame, keys: list[str], order_col: str, value_col
     partition ever holds more than one chunk of a group, however long the
     group's history is. ``order_col`` must be unique within a group.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / chunk))
-    chunk_max = chunked.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_cmax"))
-    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = chunk_max.select(*keys, "_chunk", F.max("_cmax").over(earlier_chunks).alias("_prior"))
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = chunked.withColumn("_inside", F.max(value_col).over(inside))
-    return (scanned.join(prior, [*keys, "_chunk"])
-            .withColumn(alias, F.greatest("_prior", "_inside"))
-            .drop("_chunk", "_prior", "_inside"))
+    chunked = df.withColumn("_rm_chunk", F.floor(F.col(order_col) / chunk))
+    chunk_max = chunked.groupBy(*keys, "_rm_chunk").agg(F.max(value_col).alias("_rm_cmax"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_rm_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunk_max.select(*keys, "_rm_chunk", F.max("_rm_cmax").over(earlier_chunks).alias("_rm_prior"))
+    inside = Window.partitionBy(*keys, "_rm_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = chunked.withColumn("_rm_inside", F.max(value_col).over(inside))
+    return (scanned.join(prior, [*keys, "_rm_chunk"])
+            .withColumn(alias, F.greatest("_rm_prior", "_rm_inside"))
+            .drop("_rm_chunk", "_rm_prior", "_rm_inside"))

@@ -62,6 +62,20 @@ def run_until_done(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def newest_committed_batch(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """Id of the newest committed ``batch_id=<n>`` folder in ``path`` (at most ``upto``), or None."""
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
+            if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    done = [d for d in done if upto is None or d <= upto]
+    return max(done) if done else None
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Every row of every batch of a batch table (append semantics)."""
     reader = spark.read

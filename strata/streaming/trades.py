@@ -19,11 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.operators.relational import running_max_before
 from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_occurrences, latest_trades, level
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
 from strata.session import path_exists
-from strata.streaming.runtime import BATCH_COLUMN, read_batches, run_until_done, start, write_batch_once
+from strata.streaming.runtime import (
+    BATCH_COLUMN, newest_committed_batch, read_batches, run_until_done, start, write_batch_once,
+)
 
 LOG_COLUMNS = DECODED_COLUMNS + ["timestamp"]
 
@@ -54,17 +57,7 @@ def read_trade_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 def _newest_snapshot(spark: SparkSession, snapshots: str | None, upto: int | None = None) -> int | None:
-    """Batch id of the newest committed snapshot (at most ``upto``), or None."""
-    if not snapshots or not path_exists(spark, snapshots):
-        return None
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
-            if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    done = [d for d in done if upto is None or d <= upto]
-    return max(done) if done else None
+    return newest_committed_batch(spark, snapshots, upto) if snapshots else None
 
 
 def _occurrences(spark: SparkSession, log: str, snapshots: str | None, upto: int | None = None) -> DataFrame:
@@ -90,6 +83,45 @@ def read_trade_table(spark: SparkSession, log: str, snapshots: str | None = None
     return latest_trades(_occurrences(spark, log, snapshots))
 
 
+# ------------------------------------------------------------ new trades only
+
+NEW_TRADE_COLUMNS = ["partition", "offset", "position", "id", "order_type", "price", "quantity"]
+_MARK_KEYS = ["partition", "order_type"]
+
+
+def new_trades_stream(messages: DataFrame, out: str, marks: str, checkpoint: str, trigger: str | None = None):
+    """Keep trades newer than their side's high-water mark, batch by batch.
+
+    ``marks`` holds, per committed batch, the greatest id seen so far per
+    (partition, side); a batch reads the marks of the batch before it, so the
+    marks always come from earlier messages and a replayed batch is judged
+    exactly as the first time. Inside a batch, earlier messages raise the mark
+    through a chunked running maximum over the offsets.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        trades = decode_trades(batch)[0].select(*NEW_TRADE_COLUMNS).persist()
+        per_message = trades.groupBy("partition", "offset", "order_type").agg(F.max("id").alias("_msg_max"))
+        inside = running_max_before(per_message, _MARK_KEYS, "offset", "_msg_max", "_in_batch")
+        previous = newest_committed_batch(spark, marks, batch_id - 1)
+        if previous is None:
+            earlier = spark.createDataFrame([], "partition int, order_type string, mark bigint")
+        else:
+            earlier = spark.read.parquet(f"{marks}/{BATCH_COLUMN}={previous}")
+        # One row per (partition, side): a tiny, bounded side.
+        message_marks = (inside.join(F.broadcast(earlier), _MARK_KEYS, "left")
+                         .select("partition", "offset", "order_type",
+                                 F.greatest("_in_batch", "mark").alias("_mark")))
+        kept = (trades.join(message_marks, ["partition", "offset", "order_type"])
+                .where(F.col("_mark").isNull() | (F.col("id") > F.col("_mark"))).select(*NEW_TRADE_COLUMNS))
+        write_batch_once(kept, out, batch_id)
+        updated = (earlier.unionByName(per_message.select(*_MARK_KEYS, F.col("_msg_max").alias("mark")))
+                   .groupBy(*_MARK_KEYS).agg(F.max("mark").alias("mark")))
+        write_batch_once(updated, marks, batch_id)
+        trades.unpersist()
+    return start(messages, checkpoint, sink=write, trigger=trigger)
+
+
 # ------------------------------------------------------------ running volume
 
 _STATE_SCHEMA = "entries string"

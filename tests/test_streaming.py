@@ -120,3 +120,14 @@ def test_compacted_trade_table_equals_full_resolution(spark, small_dir, tmp_path
     expected = trades.trade_table(spark.read.parquet(f"{small_dir}/trade_messages.parquet"))
     assert_same_rows(trade_stream.read_trade_table(spark, log, snaps).collect(), expected.collect())
     assert_same_rows(trade_stream.read_trade_table(spark, log).collect(), expected.collect())
+
+
+def test_new_trades_stream_equals_batch_filter(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    split_table(f"{small_dir}/trade_messages.parquet", str(inbox), 3, "offset")
+    out, marks = str(tmp_path / "kept"), str(tmp_path / "marks")
+    messages = message_stream(spark, str(inbox), max_files_per_trigger=1)
+    run_until_done(trade_stream.new_trades_stream(messages, out, marks, str(tmp_path / "ckpt")))
+    expected = trades.new_trades_only(spark, small_dir)
+    assert_same_rows(read_batches(spark, out).select(*trade_stream.NEW_TRADE_COLUMNS).collect(), expected.collect())
