@@ -75,19 +75,20 @@ def load_employee_table(spark: SparkSession, table: str, source_dir: str, locati
                         loads: int = 1) -> DataFrame:
     """Register CSV payroll files as ``table`` and load them, replacing earlier loads.
 
-    The files are exposed through a CSV-backed staging table with the declared
-    columns (one header line skipped per file); each load overwrites the
-    Parquet table at ``location`` with them. Empty text is read as null.
+    The files are exposed through a CSV-backed staging view with the declared
+    columns (one header line skipped per file). Each load writes them as
+    Parquet to ``location``, which this call owns: the first load creates it
+    and every later load of the same call replaces what the earlier one wrote.
+    ``table`` is then a session view of ``location``. Empty text is read as null.
     """
     staging = f"{table}_csv"
     register_csv_table(spark, staging, EMPLOYEE_COLUMNS_DDL, source_dir, header=True)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({EMPLOYEE_COLUMNS_DDL}) USING parquet LOCATION '{location}'")
     cleaned = spark.table(staging).select(*[
         F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
         for c, t in spark.table(staging).dtypes])
-    for _ in range(loads):
-        cleaned.write.insertInto(table, overwrite=True)
+    for load in range(loads):
+        cleaned.write.mode("overwrite" if load else "errorifexists").parquet(location)
+    spark.read.schema(EMPLOYEE_COLUMNS_DDL).parquet(location).createOrReplaceTempView(table)
     return spark.table(table)
 
 

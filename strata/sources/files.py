@@ -46,13 +46,16 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 def register_csv_table(spark: SparkSession, name: str, columns_ddl: str,
                        location: str, header: bool = True) -> None:
-    """Register a folder of CSV files as a named SQL table with declared columns."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register a folder of CSV files as a named SQL table (a session view) with declared columns.
+
+    One header line per file is skipped when ``header`` is set. The name is a
+    temporary view, so registering never drops or alters a catalog table.
+    """
     spark.sql(
-        f"CREATE TABLE {name} ({columns_ddl}) USING csv "
-        f"OPTIONS (header '{str(header).lower()}', quote '\"', escape '\"', "
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} ({columns_ddl}) USING csv "
+        f"OPTIONS (path '{location}', header '{str(header).lower()}', quote '\"', escape '\"', "
         f"multiLine 'true', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
-        f"mode 'PERMISSIVE') LOCATION '{location}'")
+        f"mode 'PERMISSIVE')")
 
 
 def load_overwrite(spark: SparkSession, table: str, source: DataFrame) -> None:
