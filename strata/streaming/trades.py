@@ -1,12 +1,14 @@
-"""Trade topic streams: keyed upsert, append-only history, running volume.
+"""Trade topic streams: keyed upsert, append-only history, new-trade filter, running volume.
 
 The keyed trade table is log-structured: each micro-batch's decoded trades
-are written to their own replay-safe batch folder, and the table is the
-latest occurrence of every trade id across the log (see
+are written once to their own batch folder, every N batches the log is
+compacted into a snapshot of each trade id's latest occurrence, and the table
+is the newest snapshot merged with the batches after it (see
 :func:`strata.plans.trades.latest_trades`). The volume stream keeps, in
 Spark's checkpointed state, each trade id's latest occurrence and emits
 signed corrections when a trade changes, so a changed trade moves its volume
-instead of adding it twice.
+instead of adding it twice. The new-trade filter keeps per-batch high-water
+marks so a replayed batch is judged against earlier batches only.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from strata.operators.relational import running_max_before
 from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_occurrences, latest_trades, level
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
-from strata.session import path_exists
 from strata.streaming.runtime import (
     BATCH_COLUMN, newest_committed_batch, read_batches, run_until_done, start, write_batch_once,
 )
