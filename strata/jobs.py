@@ -48,6 +48,7 @@ STREAM_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted([*BATCH_JOBS, *STREAM_JOBS]))
     parser.add_argument("input")

@@ -99,22 +99,27 @@ def _employees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def department_max_pay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest annual or annualized hourly pay per department, highest first."""
     return max_pay_by_department(_employees(spark, base_dir)).orderBy(F.col("max_pay").desc())
 
 
 def department_mean_pay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department, the mean of its mean salary and mean annualized pay, highest first."""
     return mean_pay_by_department(_employees(spark, base_dir)).orderBy(F.col("mean_pay").desc())
 
 
 def high_earners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AVIATION employees whose whole-dollar salary is above 150000."""
     return earners_above(_employees(spark, base_dir))
 
 
 def top_earners_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every employee holding the department's highest whole-dollar salary."""
     return top_earners(_employees(spark, base_dir))
 
 
 def payroll_basis_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Head count, paid count and total yearly pay per department and pay basis."""
     return basis_summary(_employees(spark, base_dir))
 
 

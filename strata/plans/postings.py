@@ -111,22 +111,27 @@ def csv_to_json(spark: SparkSession, csv_path: str, out: str, mode: str = "error
 # ---------------------------------------------------------------- queries
 
 def top_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifteen most frequent job titles."""
     return top_values(postings_table(spark, base_dir), "title", 15, count_nulls=False)
 
 
 def top_titles_in_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent Software Engineering titles with their share of the ten."""
     return top_titles_with_share(postings_table(spark, base_dir), "Software Engineering", 10)
 
 
 def top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifteen locations with the most postings (a null location is its own group)."""
     return top_values(postings_table(spark, base_dir), "location", 15, count_nulls=True)
 
 
 def postings_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company: postings and distinct titles, categories and locations."""
     return company_profile(postings_table(spark, base_dir))
 
 
 def qualification_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term counts over the minimum and preferred qualification texts."""
     return qualification_term_counts(postings_table(spark, base_dir))
 
 
@@ -138,6 +143,7 @@ def publish_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_messages_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Messages written by :func:`publish` to a folder, as (source_offset, value)."""
     return spark.read.parquet(path).select("source_offset", "value")
 
 

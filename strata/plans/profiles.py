@@ -45,18 +45,22 @@ def _loaded(spark: SparkSession, base_dir: str) -> KeyedTable:
 
 
 def profile_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile table after applying every cell write (latest version wins)."""
     return keyed_rows(spark, _loaded(spark, base_dir))
 
 
 def profile_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """name, city, designation and salary of every profile holding any of them, by row key."""
     return keyed_scan(spark, _loaded(spark, base_dir), SCANNED_CELLS)
 
 
 def profile_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of profiles holding at least one of the scanned cells."""
     return keyed_count(spark, _loaded(spark, base_dir), SCANNED_CELLS)
 
 
 def profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profile as typed SQL columns, registered as the view ``profiles``."""
     return keyed_view(spark, _loaded(spark, base_dir), SCANNED_CELLS, VIEW_TYPES, VIEW_NAME)
 
 

@@ -37,6 +37,7 @@ ANY_CASE_TERMS = ["Hadoop"]
 
 
 def prose(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The line column of the prose table, spread over the cores for tokenizing."""
     return spread(read_table(spark, base_dir, "prose_lines").select("line"))
 
 
@@ -198,10 +199,12 @@ def run_frequent_word_chars(spark: SparkSession, source: str, out: str, threshol
 
 
 def run_word_count_avro(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    """Write the word count as Avro key/value records."""
     word_count_avro_files(spark, load_lines(spark, source), out, mode)
 
 
 def run_word_count_two_shards(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    """Write the word count as two key-disjoint files sorted by word."""
     word_count_sharded_files(spark, load_lines(spark, source), out, mode=mode)
 
 

@@ -26,10 +26,12 @@ ERA_BOUNDARY = 1930
 
 
 def weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The line column of the weather table, spread over the cores for decoding."""
     return spread(read_table(spark, base_dir, "weather_lines").select("line"))
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
+    """Decoded readings of weather lines (short lines dropped)."""
     return decode_weather(lines)[0]
 
 
@@ -152,48 +154,59 @@ def weather_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yearly_mean_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per year over every decodable reading."""
     return yearly_means(weather_decode(spark, base_dir))
 
 
 def yearly_mean_temperature_truncated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer mean temperature per year, truncated toward zero."""
     return yearly_means_truncated(weather_decode(spark, base_dir))
 
 
 def yearly_mean_descending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per year, latest year first."""
     return yearly_mean_temperature(spark, base_dir).orderBy(F.col("year").desc())
 
 
 def yearly_mean_by_era(spark: SparkSession, base_dir: str, boundary: int = ERA_BOUNDARY) -> DataFrame:
+    """Mean temperature per year labelled before or from the 1930 boundary."""
     return with_era(yearly_mean_temperature(spark, base_dir), boundary)
 
 
 def station_temperature_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading as (station, temperature, year), station then temperature order."""
     return (weather_decode(spark, base_dir).select("station_id", "temperature", "year")
             .orderBy(*listing_order()))
 
 
 def distinct_valid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct valid readings round-tripped through Avro files in schema order."""
     return write_distinct_valid_readings(spark, weather_decode(spark, base_dir),
                                          fresh_path(spark, "distinct_valid_readings"))
 
 
 def yearly_max_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest valid temperature per year with its station, latest year first."""
     return yearly_maxima(weather_decode(spark, base_dir)).orderBy(F.col("year").desc())
 
 
 def weather_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, readings split into valid, missing, malformed and bad quality."""
     return quality_report(weather_decode(spark, base_dir))
 
 
 def station_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and year: count, min, max and mean of valid temperatures."""
     return station_summary(weather_decode(spark, base_dir))
 
 
 def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and year: days with a valid reading and the first and last of them."""
     return coverage(weather_decode(spark, base_dir))
 
 
 def approx_yearly_temperature_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of valid temperatures per year."""
     valid = valid_readings(weather_decode(spark, base_dir)).where(F.col("year").isNotNull())
     return approx_quantiles(valid, ["year"], "temperature", {"p50": 0.5, "p90": 0.9})
 
@@ -231,10 +244,12 @@ def run_station_temperature_listing(spark: SparkSession, source: str, out: str,
 
 
 def run_distinct_valid_readings(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    """Write the distinct valid readings as Avro records in schema order."""
     write_distinct_valid_readings(spark, readings_of(load_lines(spark, source)), out, mode)
 
 
 def run_yearly_max_temperature(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
+    """Write the yearly maxima as Avro records, latest year first."""
     write_yearly_maxima(spark, readings_of(load_lines(spark, source)), out, mode)
 
 

@@ -28,6 +28,7 @@ PERIOD_SETTINGS = [
 
 
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed rows of the access log (lines that do not parse are left out)."""
     return parse_access_log(spread(read_table(spark, base_dir, "access_log")))[0]
 
 
@@ -49,6 +50,7 @@ def status_counts_in_periods(parsed: DataFrame, settings=PERIOD_SETTINGS) -> Dat
 
 
 def client_counts(parsed: DataFrame) -> DataFrame:
+    """Requests per host."""
     return parsed.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -73,31 +75,38 @@ def hourly_profile(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, wall-clock time and status of every parseable log line."""
     return parsed_log(spark, base_dir)
 
 
 def status_count_in_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """404s from 7 to 12 March and 200s from 7 to 9 March 2004, ends exclusive."""
     return status_counts_in_periods(parsed_log(spark, base_dir))
 
 
 def frequent_clients(spark: SparkSession, base_dir: str, at_least: int = 20) -> DataFrame:
+    """Hosts with at least 20 requests."""
     return having(client_counts(parsed_log(spark, base_dir)), at_least=at_least).select("host")
 
 
 def frequent_ipv4_clients(spark: SparkSession, base_dir: str, at_least: int = 10) -> DataFrame:
+    """Dotted-quad hosts with at least 10 requests."""
     numeric = parsed_log(spark, base_dir).where(is_ipv4(F.col("host")))
     return having(client_counts(numeric), at_least=at_least).select("host")
 
 
 def daily_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and distinct hosts per day and status."""
     return daily_counts(parsed_log(spark, base_dir))
 
 
 def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per hour of day and status class."""
     return hourly_profile(parsed_log(spark, base_dir))
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct hosts per day (HyperLogLog++, about 1% error)."""
     days = parsed_log(spark, base_dir).withColumn("day", F.to_date("ts"))
     return approx_distinct(days, ["day"], "host", "hosts_estimate")
 

@@ -44,6 +44,7 @@ def category_count_stream(messages: DataFrame, result: str, checkpoint: str, tri
 
 
 def yearly_means_from(spark: SparkSession, result: str) -> DataFrame:
+    """Yearly count, exact sum and mean from a running result table."""
     latest = read_latest(spark, result, ["year"])
     return latest.select("year", "n_readings", "sum_temperature",
                          (F.col("sum_temperature") / F.col("n_readings")).cast("double").alias("mean_temperature"))
@@ -58,24 +59,28 @@ def _drain(spark: SparkSession, label: str, build) -> str:
 
 
 def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts kept by a stream over the prose table, read when it has caught up."""
     lines = table_stream(spark, base_dir, PROSE_SCHEMA, "prose_lines.parquet").select("line")
     result = _drain(spark, "stream_word_count", lambda r, c: word_count_stream(lines, r, c))
     return read_latest(spark, result, ["word"])
 
 
 def stream_yearly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly means kept by a stream over the weather lines, read when it has caught up."""
     lines = table_stream(spark, base_dir, LINE_SCHEMA, "weather_lines.parquet")
     return yearly_means_from(spark, _drain(spark, "stream_yearly_mean",
                                            lambda r, c: yearly_mean_stream(lines, r, c)))
 
 
 def stream_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per status kept by a stream over the access log."""
     lines = table_stream(spark, base_dir, LINE_SCHEMA, "access_log.parquet")
     result = _drain(spark, "stream_status_counts", lambda r, c: status_count_stream(lines, r, c))
     return read_latest(spark, result, ["status"])
 
 
 def posting_stream_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings per category kept by a stream over the posting topic."""
     messages = message_stream(spark, base_dir, file_glob="posting_messages.parquet")
     result = _drain(spark, "posting_stream_category_counts",
                     lambda r, c: category_count_stream(messages, r, c))

@@ -29,10 +29,12 @@ def append_postings(messages: DataFrame, table: str, rejects: str, checkpoint: s
 
 
 def read_postings(spark: SparkSession, table: str) -> DataFrame:
+    """Every row of a postings table written by :func:`append_postings`."""
     return read_batches(spark, table).select(*POSTING_COLUMNS)
 
 
 def posting_stream_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The postings table after streaming the whole posting topic into it."""
     messages = message_stream(spark, base_dir, file_glob="posting_messages.parquet")
     table = fresh_path(spark, "postings")
     run_until_done(append_postings(messages, table, fresh_path(spark, "posting_rejects"),

@@ -54,6 +54,7 @@ def log_trades(messages: DataFrame, log: str, rejects: str, checkpoint: str,
 
 
 def read_trade_log(spark: SparkSession, log: str) -> DataFrame:
+    """Every logged trade occurrence with its message timestamp."""
     return read_batches(spark, log).select(*LOG_COLUMNS)
 
 
@@ -204,14 +205,17 @@ def _logged(spark: SparkSession, base_dir: str) -> str:
 
 
 def trade_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed trade table after streaming the whole trade topic into it."""
     return read_trade_table(spark, _logged(spark, base_dir))
 
 
 def trade_warehouse_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trade history table after streaming the whole trade topic into it."""
     return read_trade_log(spark, _logged(spark, base_dir)).select(*DECODED_COLUMNS)
 
 
 def trade_stream_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume per side and price level kept by a stream, each trade id counted once."""
     deltas = fresh_path(spark, "trade_volume")
     run_until_done(volume_stream(_messages(spark, base_dir), deltas, fresh_path(spark, "trade_volume-checkpoint")))
     return read_volume(spark, deltas)
