@@ -11,6 +11,7 @@ from strata.functions.text import characters, tokens_delimiters, tokens_space, t
 from strata.operators.sinks import REPLACE
 from strata.plans import text
 
+# Made-up lines covering blanks, tabs, doubled spaces, punctuation, other scripts and an emoji.
 LINES = [
     "",
     "   ",

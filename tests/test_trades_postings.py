@@ -83,6 +83,7 @@ def test_running_max_matches_window_for_small_chunks(spark):
 
 
 def posting_messages(spark):
+    # Made-up postings: a header message, a repost, broken JSON and a null title.
     header = {f: f.title() for f in postings.POSTING_FIELDS}
     job = {"company": "Acme", "title": "Dev", "category": "Software Engineering", "location": "X, Y",
            "responsibility": "Line one.\nLine two, \"quoted\".", "minimum": "BS degree; 3 years C++",
