@@ -16,10 +16,11 @@ PROSE_SCHEMA = "file_name string, line_no int, line string"
 LINE_SCHEMA = "line string"
 
 
-def word_count_stream(lines: DataFrame, result: str, checkpoint: str, trigger: str | None = None):
+def word_count_stream(lines: DataFrame, result: str, checkpoint: str, trigger: str | None = None,
+                      snapshots: str | None = None, compact_every: int = 0):
     """White-space word counts, kept per word in a result table."""
     return running_aggregate(tokens(lines), ["word"], [F.count(F.lit(1)).alias("n")],
-                             result, checkpoint, trigger)
+                             result, checkpoint, trigger, snapshots, compact_every)
 
 
 def yearly_mean_stream(lines: DataFrame, result: str, checkpoint: str, trigger: str | None = None):

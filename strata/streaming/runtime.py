@@ -84,25 +84,63 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Per key, the row from the newest batch (running results, upserts).
+def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row with the greatest batch id (batch id kept).
 
     Taking ``max(struct(batch_id, row))`` per key is a plain aggregate, so it
     combines partially before the shuffle.
     """
-    rows = read_batches(spark, path, schema)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    best = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_b")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
+    best = F.max(F.struct(F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN), *[F.col(c) for c in values]))
+    return (rows.groupBy(*keys).agg(best.alias("_b"))
+            .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values], F.col(f"_b.{BATCH_COLUMN}").alias(BATCH_COLUMN)))
+
+
+def _rows_since_snapshot(spark: SparkSession, path: str, snapshots: str | None, upto: int | None = None,
+                         schema: str | None = None) -> DataFrame:
+    """The newest snapshot (at most ``upto``) plus the batches after it, up to ``upto``."""
+    rows = read_batches(spark, path, schema)
+    rows = rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+    through = newest_committed_batch(spark, snapshots, upto) if snapshots else None
+    if through is None:
+        return rows
+    base = spark.read.parquet(f"{snapshots}/{BATCH_COLUMN}={through}")
+    return base.unionByName(rows.where(F.col(BATCH_COLUMN) > through))
+
+
+def compact_latest(spark: SparkSession, path: str, keys: list[str], snapshots: str, through: int) -> None:
+    """Snapshot the newest row per key up to batch ``through`` (written once)."""
+    write_batch_once(_newest_rows(_rows_since_snapshot(spark, path, snapshots, through), keys), snapshots, through)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None,
+                snapshots: str | None = None) -> DataFrame:
+    """Per key, the row from the newest batch (running results, upserts).
+
+    With ``snapshots``, only the newest snapshot and the batches after it are read.
+    """
+    latest = _newest_rows(_rows_since_snapshot(spark, path, snapshots, schema=schema), keys)
+    return latest.drop(BATCH_COLUMN)
 
 
 def running_aggregate(stream: DataFrame, keys: list[str], aggs: list, result_path: str,
-                      checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+                      checkpoint: str, trigger: str | None = None, snapshots: str | None = None,
+                      compact_every: int = 0) -> StreamingQuery:
     """Keep ``aggs`` per key current in a result table while the stream runs.
 
     The running values live in Spark's checkpointed state store; each
     micro-batch emits only the keys it changed (update mode), written as one
-    replay-safe batch folder.
+    replay-safe batch folder. With ``snapshots``, every ``compact_every``-th
+    batch also writes the newest row per key as a snapshot, so readers skip
+    the older batch folders.
     """
     counts = stream.groupBy(*keys).agg(*aggs)
-    return start(counts, checkpoint, sink=batch_writer(result_path), output_mode="update", trigger=trigger)
+    write = batch_writer(result_path)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if snapshots and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest(batch.sparkSession, result_path, keys, snapshots, batch_id)
+    return start(counts, checkpoint, sink=sink, output_mode="update", trigger=trigger)

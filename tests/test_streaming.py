@@ -131,3 +131,16 @@ def test_new_trades_stream_equals_batch_filter(spark, small_dir, tmp_path):
     run_until_done(trade_stream.new_trades_stream(messages, out, marks, str(tmp_path / "ckpt")))
     expected = trades.new_trades_only(spark, small_dir)
     assert_same_rows(read_batches(spark, out).select(*trade_stream.NEW_TRADE_COLUMNS).collect(), expected.collect())
+
+
+def test_running_counts_with_snapshots(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    split_table(f"{small_dir}/prose_lines.parquet", str(inbox), 5, "file_name")
+    result, snaps = str(tmp_path / "result"), str(tmp_path / "snaps")
+    lines = table_stream(spark, str(inbox), counts.PROSE_SCHEMA, max_files_per_trigger=1).select("line")
+    run_until_done(counts.word_count_stream(lines, result, str(tmp_path / "ckpt"), snapshots=snaps, compact_every=2))
+    assert sorted(p.name for p in (tmp_path / "snaps").iterdir()) == ["batch_id=1", "batch_id=3"]
+    expected = text.word_count(spark, small_dir).collect()
+    assert_same_rows(read_latest(spark, result, ["word"], snapshots=snaps).collect(), expected)
+    assert_same_rows(read_latest(spark, result, ["word"]).collect(), expected)
