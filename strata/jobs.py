@@ -15,7 +15,7 @@ import argparse
 from strata.operators.sinks import KEEP, REPLACE
 from strata.plans import audience, text, weather, weblogs
 from strata.session import build_session
-from strata.streaming import postings as posting_stream, spool, trades as trade_stream
+from strata.streaming import counts, postings as posting_stream, spool, trades as trade_stream
 
 BATCH_JOBS = {
     "word_count": text.run_word_count,
@@ -44,6 +44,9 @@ STREAM_JOBS = {
     "posting_stream_append": posting_stream.run_posting_stream_append,
     "trade_stream_upsert": trade_stream.run_trade_stream_upsert,
     "spool_ingest": spool.run_spool_ingest,
+    "stream_word_count": counts.run_stream_word_count,
+    "stream_yearly_mean": counts.run_stream_yearly_mean,
+    "stream_status_counts": counts.run_stream_status_counts,
 }
 
 

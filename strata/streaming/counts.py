@@ -86,3 +86,28 @@ def posting_stream_category_counts(spark: SparkSession, base_dir: str) -> DataFr
     result = _drain(spark, "posting_stream_category_counts",
                     lambda r, c: category_count_stream(messages, r, c))
     return read_latest(spark, result, ["category"])
+
+
+# ---------------------------------------------------------------- jobs
+# Standalone streams over text files arriving in ``source``: results under
+# ``out/result`` (snapshots under ``out/snapshots`` every 30 batches), progress
+# under ``out/_checkpoint``; a restart resumes where the stream stopped.
+
+def _text_lines(spark: SparkSession, source: str) -> DataFrame:
+    return spark.readStream.text(source).withColumnRenamed("value", "line")
+
+
+def run_stream_word_count(spark: SparkSession, source: str, out: str, trigger: str = "10 seconds") -> None:
+    """Keep white-space word counts of arriving prose files current."""
+    word_count_stream(_text_lines(spark, source), f"{out}/result", f"{out}/_checkpoint", trigger,
+                      f"{out}/snapshots", 30).awaitTermination()
+
+
+def run_stream_yearly_mean(spark: SparkSession, source: str, out: str, trigger: str = "10 seconds") -> None:
+    """Keep yearly temperature sums and counts of arriving weather files current."""
+    yearly_mean_stream(_text_lines(spark, source), f"{out}/result", f"{out}/_checkpoint", trigger).awaitTermination()
+
+
+def run_stream_status_counts(spark: SparkSession, source: str, out: str, trigger: str = "10 seconds") -> None:
+    """Keep request counts per status of arriving log files current."""
+    status_count_stream(_text_lines(spark, source), f"{out}/result", f"{out}/_checkpoint", trigger).awaitTermination()
