@@ -62,26 +62,37 @@ def run_until_done(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def newest_committed_batch(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
-    """Id of the newest committed ``batch_id=<n>`` folder in ``path`` (at most ``upto``), or None."""
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch_id=<n>`` folders in ``path`` whose write committed (``_SUCCESS``)."""
     if not path_exists(spark, path):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
-            if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    done = [d for d in done if upto is None or d <= upto]
+    return sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
+                  if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+
+
+def newest_committed_batch(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """Id of the newest committed ``batch_id=<n>`` folder in ``path`` (at most ``upto``), or None."""
+    done = [d for d in committed_batches(spark, path) if upto is None or d <= upto]
     return max(done) if done else None
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Every row of every batch of a batch table (append semantics)."""
-    reader = spark.read
+    """Every row of every committed batch of a batch table (append semantics).
+
+    Only folders whose write committed are read, so the files of an attempt
+    that died mid-commit are never seen; its replay rewrites the folder.
+    """
+    folders = [f"{path}/{BATCH_COLUMN}={b}" for b in committed_batches(spark, path)]
+    if not folders:
+        raise FileNotFoundError(f"no committed batch in {path}")
+    reader = spark.read.option("basePath", path)
     if schema:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    return reader.parquet(path)
+    return reader.parquet(*folders)
 
 
 def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:

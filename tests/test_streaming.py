@@ -144,3 +144,13 @@ def test_running_counts_with_snapshots(spark, small_dir, tmp_path):
     expected = text.word_count(spark, small_dir).collect()
     assert_same_rows(read_latest(spark, result, ["word"], snapshots=snaps).collect(), expected)
     assert_same_rows(read_latest(spark, result, ["word"]).collect(), expected)
+
+
+def test_uncommitted_batch_folders_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    batch_writer(path)(spark.range(3), 0)
+    # A folder without a commit marker, as an attempt that died mid-commit leaves it.
+    spark.range(100).write.parquet(f"{path}/batch_id=1/attempt")
+    assert read_batches(spark, path).count() == 3
+    batch_writer(path)(spark.range(2), 1)  # the replay replaces the uncommitted folder
+    assert read_batches(spark, path).count() == 5
