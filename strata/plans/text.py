@@ -21,7 +21,7 @@ from strata.operators.sinks import (
     write_hash_sharded, write_text, write_tuples,
 )
 from strata.operators.sketches import heavy_hitters
-from strata.session import fresh_path, read_table, spread
+from strata.session import fresh_path, read_table
 from strata.sources.files import load_lines, read_avro
 
 Tokenizer = Callable[[Column], Column]
@@ -37,8 +37,8 @@ ANY_CASE_TERMS = ["Hadoop"]
 
 
 def prose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The line column of the prose table, spread over the cores for tokenizing."""
-    return spread(read_table(spark, base_dir, "prose_lines").select("line"))
+    """The line column of the prose table (tokenizing is too cheap to be worth a shuffle)."""
+    return read_table(spark, base_dir, "prose_lines").select("line")
 
 
 def tokens(lines: DataFrame, tokenizer: Tokenizer = tokens_whitespace,

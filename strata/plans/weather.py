@@ -18,7 +18,7 @@ from strata.operators.sinks import (
     write_range_routed, write_single_named, write_text,
 )
 from strata.operators.sketches import approx_quantiles
-from strata.session import fresh_path, read_table, spread
+from strata.session import fresh_path, read_table
 from strata.sources.files import load_lines, read_avro
 from strata.sources.weather import decode_weather, valid_readings
 
@@ -26,8 +26,8 @@ ERA_BOUNDARY = 1930
 
 
 def weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The line column of the weather table, spread over the cores for decoding."""
-    return spread(read_table(spark, base_dir, "weather_lines").select("line"))
+    """The line column of the weather table (fixed-width slicing is too cheap to be worth a shuffle)."""
+    return read_table(spark, base_dir, "weather_lines").select("line")
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
