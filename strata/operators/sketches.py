@@ -1,8 +1,8 @@
 """Bounded-memory summaries: heavy hitters, distinct counts, quantiles.
 
-Distinct counts and quantiles use Spark's own sketches
-(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` a
-Greenwald-Khanna summary), which merge partially before the shuffle.
+Distinct counts and quantiles use Spark's own sketches (the DataSketches HLL
+behind ``hll_sketch_agg``, and the Greenwald-Khanna summary behind
+``percentile_approx``), which merge partially before the shuffle.
 Heavy hitters use mergeable Misra-Gries summaries, one per task, built over
 Arrow batches so a task never holds more than ``capacity`` counters plus one
 batch.
@@ -10,11 +10,17 @@ batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+# Tasks get this module's functions by value, so executors need not have the
+# package installed to run the per-task summaries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
@@ -76,10 +82,17 @@ def heavy_hitters(spark: SparkSession, items: DataFrame, col: str, k: int,
             .select("item", "n"))
 
 
-def approx_distinct(df: DataFrame, keys: list[str], col: str, alias: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of ``col`` per group (relative std. error ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(alias))
+def approx_distinct(df: DataFrame, keys: list[str], col: str, alias: str, lg_k: int = 14) -> DataFrame:
+    """Distinct count of ``col`` per group from an HLL sketch of ``2**lg_k`` buckets.
+
+    The DataSketches HLL keeps exact hash coupons while a group is small, so
+    small groups come out (almost always) exact, and its relative standard
+    error is about ``1.04 / 2**(lg_k/2)`` (0.8% for ``lg_k=14``) once they grow.
+    Each group holds at most one sketch of a few kilobytes, merged partially
+    before the shuffle.
+    """
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias(alias))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], col: str, quantiles: dict[str, float],

@@ -106,7 +106,7 @@ def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct hosts per day (HyperLogLog++, about 1% error)."""
+    """Estimated distinct hosts per day (HLL sketch, exact for small groups, about 0.8% error)."""
     days = parsed_log(spark, base_dir).withColumn("day", F.to_date("ts"))
     return approx_distinct(days, ["day"], "host", "hosts_estimate")
 

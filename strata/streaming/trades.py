@@ -14,10 +14,12 @@ marks so a replayed batch is judged against earlier batches only.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,6 +31,10 @@ from strata.streaming.runtime import (
     BATCH_COLUMN, newest_committed_batch, read_batches, run_until_done, start, write_batch_once,
 )
 
+# Tasks get this module's functions by value, so executors need not have the
+# package installed to run the per-trade state function.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_COLUMNS = DECODED_COLUMNS + ["timestamp"]
 
 
