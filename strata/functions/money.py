@@ -19,7 +19,7 @@ def currency_amount(col: Column, decimal_type: str = MONEY) -> Column:
 def whole_dollars(col: Column) -> Column:
     """Whole-dollar amount, truncated toward zero, as a 64-bit integer."""
     # Parse at a wide scale first so no rounding happens before truncation.
-    return currency_amount(col, "decimal(38,10)").cast("bigint")
+    return currency_amount(col, "decimal(38,10)").try_cast("bigint")
 
 
 def annualize(rate: Column, hours: Column, weeks: int = 52) -> Column:
