@@ -32,7 +32,7 @@ WINDOW, STRIDE = 64, 48
 SAMPLE_PER_CLASS = 2500
 #: Longer texts don't teach: their label says too little about any one window.
 TEACHING_WORDS = 1500
-STEPS, BATCH, RATE = 650, 48, 0.012
+STEPS, BATCH, RATE = 500, 48, 0.012
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 15
 GRAM_SIZES = (3, 5)
 WIDTH, HIDDEN = 12, 8
