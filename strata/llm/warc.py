@@ -8,6 +8,7 @@ written and read by Spark, so they may lie in any store it reaches.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 from collections.abc import Iterator
@@ -86,18 +87,18 @@ def record_text(written_at: str) -> Column:
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
                    written_at: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write one record per row of ``pages`` to new archive files in ``path``."""
+    """Write one record per row of ``pages`` to new gzipped archive files in ``path``."""
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(payload), F.lit("")).alias("payload"))
     header = saved(rows.select("key", sha1_base32(F.col("payload")).alias("payload_digest"),
                                F.octet_length("payload").cast("long").alias("payload_bytes")), "warc-headers")
     total = header.agg(F.sum("payload_bytes")).first()[0] or 0
     revisits = resolve_revisits(header).where(F.col("refers_to").isNotNull()).select("key", "refers_to").distinct()
-    (rows.withColumn("payload_digest", sha1_base32(F.col("payload")))
-     .join(revisits, "key", "left")
-     .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
-     .repartition(max(1, math.ceil(total / archive_bytes)), "key", "payload_digest")
+    files = max(1, math.ceil(total / archive_bytes))
+    # Payloads move once: the join uses the partitions that become the archive files.
+    (rows.repartition(files, "key").join(revisits.repartition(files, "key"), "key", "left")
+     .withColumn("payload_digest", sha1_base32(F.col("payload")))
      .withColumn("block", http_block()).select(record_text(written_at).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").text(path))
+     .write.option("lineSep", "\r\n\r\n").text(path, compression="gzip"))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
@@ -121,7 +122,7 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [c.split()[0] for c in RECORD.split(", ")]
     for batch in batches:
         for content in batch["content"]:
-            yield pd.DataFrame(list(parse_archive(content)), columns=names).astype({"payload_bytes": "Int64", "payload_ok": "boolean"})
+            yield pd.DataFrame(list(parse_archive(gzip.decompress(content))), columns=names).astype({"payload_bytes": "Int64", "payload_ok": "boolean"})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
