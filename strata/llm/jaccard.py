@@ -8,7 +8,7 @@ lists are scanned. The boundary is where the expected cost is least.
 
 Sets that share an entry are candidates, and candidates are compared in full. A
 list may hold thousands of copies, so not all its pairs are compared: its members
-are first compared with two of them, and later only across the groups that are
+are first compared with a few of them, and later only across the groups that are
 not linked yet. No link that would join two groups is lost.
 """
 
@@ -40,8 +40,12 @@ SIMILAR = 75
 CELLS, PARTS = 1 << 20, 64
 #: Largest set that may be filed by pairs, and the cost of scanning a list entry against that of writing one.
 LARGEST_SMALL, SCAN_COST = 48, 3.0
-#: Rounds of comparing lists with two members, at most, and pairs per list entry that are few enough to compare them all.
+#: Rounds of comparing lists with a few members, at most, and pairs per list entry that are few enough to compare them all.
 ROUNDS, FEW_PAIRS = 5, 4
+#: Size of the bitmap that tells texts without candidates.
+FILTER_BITS = 1 << 22
+#: Bytes of the bitmap of each set's hashes, which rules out most dissimilar pairs before whole sets are moved.
+OUTLINE = 256
 GROUP_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -153,16 +157,51 @@ def file_sets(texts: DataFrame, levels: np.ndarray, small: int) -> DataFrame:
     return texts.mapInArrow(run, "entry bigint, id bigint, n bigint")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets as six bytes of each hash: enough to compare two sets, and smaller to move."""
-    for keys, sets in _sets_of(batches):
-        packed = [np.sort(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], ["id", "packed"])
+def pack_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets (``id``, ``n``, ``outline``, ``packed``) of the texts in ``members``: five bytes of each hash, enough to compare two sets.
+
+    A bitmap of the members' hashes, of a fixed size, spares most other texts
+    the work and the way to the join.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int")
+    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, place & 31))").alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[[r["word"] for r in words]] = [r["bits"] for r in words]
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def wanted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = batch.column(2).to_numpy()
+                yield batch.filter(pa.array((shared.value[places >> 5] >> (places & 31).astype(np.uint32)) & 1 == 1))
+
+        for keys, sets in _sets_of(wanted()):
+            packed = [np.sort(s >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_outline(s) for s in sets], pa.binary()), pa.array(packed, pa.binary())], ["id", "n", "outline", "packed"])
+
+    return texts.select("id", "text", place.alias("place")).mapInArrow(
+        run, "id bigint, n bigint, outline binary, packed binary").join(members, "id", "left_semi")
+
+
+def _outline(shingles: np.ndarray) -> bytes:
+    held = np.zeros(8 * OUTLINE, bool)
+    held[(shingles % np.uint64(8 * OUTLINE)).astype(np.int64)] = True
+    return np.packbits(held).tobytes()
+
+
+def _may_be_similar(left: pd.Series, left_n: pd.Series, right: pd.Series, right_n: pd.Series) -> pd.Series:
+    """False only where an outline proves that too much of one set is missing from the other."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, OUTLINE) for x in (left, right))
+    missing = [np.bitwise_count(x & ~y).sum(1, dtype=np.int64) for x, y in ((a, b), (b, a))]
+    return pd.Series((100 * missing[0] <= (100 - SIMILAR) * left_n.to_numpy()) & (100 * missing[1] <= (100 - SIMILAR) * right_n.to_numpy()))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    out = np.zeros((len(packed) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
     return out.view(np.uint64)[:, 0]
 
 
@@ -176,9 +215,14 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar."""
-    left = sets.select(F.col("id").alias("a"), F.col("packed").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("packed").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(F.pandas_udf(_similar, "boolean")("left", "right")).select("a", "b")
+    def beside(rows: DataFrame, *columns: str) -> DataFrame:
+        for end in ("a", "b"):
+            rows = rows.join(sets.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return rows
+
+    likely = beside(pairs, "outline", "n").where(
+        F.pandas_udf(_may_be_similar, "boolean")("outline_a", "n_a", "outline_b", "n_b")).select("a", "b")
+    return beside(likely, "packed").where(F.pandas_udf(_similar, "boolean")("packed_a", "packed_b")).select("a", "b")
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -188,11 +232,11 @@ def _pairs(rows: DataFrame) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _with_two_members(lists: DataFrame, turn: int) -> DataFrame:
-    """Every member of a list beside two members of it, which change with ``turn``."""
+def _with_some_members(lists: DataFrame, turn: int) -> DataFrame:
+    """Every member of a list beside one member of it, later two, which change with ``turn``."""
     draw = F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("id"), F.col("n").alias("n"))
     ends = lists.groupBy("entry").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
-    sides = ends.select("entry", F.explode(F.array("low", "high")).alias("one")).select(
+    sides = ends.select("entry", F.explode(F.array("low", "high") if turn else F.array("low")).alias("one")).select(
         "entry", F.col("one.id").alias("other"), F.col("one.n").alias("other_n"))
     return lists.join(sides, "entry")
 
@@ -220,7 +264,7 @@ def link(lists: DataFrame, sets: DataFrame) -> DataFrame:
                 found = found.unionByName(saved(compare(_pairs(rest), sets), "links"))
                 return components(found)
             open_lists = named.select("entry", "id", "n")
-        new = saved(compare(_pairs(_with_two_members(open_lists, turn)), sets), "links")
+        new = saved(compare(_pairs(_with_some_members(open_lists, turn)), sets), "links")
         found = new if found is None else found.unionByName(new)
         groups = components(found)
     return groups if found is not None else spark.createDataFrame([], "node bigint, component bigint")
@@ -248,7 +292,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     several = lists.groupBy("entry").count().where("count > 1").select("entry")
     lists = saved(lists.join(several, "entry"), "lists")
     members = lists.select("id").distinct()
-    sets = saved(keyed.join(members, "id", "left_semi").mapInArrow(_pack, "id bigint, packed binary"), "packed-sets")
+    sets = saved(pack_sets(keyed, members), "packed-sets")
     groups = saved(link(lists, sets), "groups")
     by_first = same.select("id", F.col("first").alias("node")).unionByName(groups.select(F.col("node").alias("id"), "node"))
     named = by_first.join(groups, "node", "left").select("id", F.coalesce("component", "node").alias("component"))
