@@ -44,7 +44,7 @@ def characters(col: Column) -> Column:
 
 def word_terms(col: Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(col), F.lit(_TERM_RUN), 0)
+    return F.transform(F.regexp_extract_all(col, F.lit(_TERM_RUN), 0), F.lower)
 
 
 def fold_case(col: Column) -> Column:

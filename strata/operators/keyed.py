@@ -32,12 +32,17 @@ def _fs(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _snapshots(spark: SparkSession, table: KeyedTable) -> list[str]:
+def _snapshots(spark: SparkSession, table: KeyedTable, committed: bool = False) -> list[str]:
+    """Names of the table's snapshots in order; with ``committed`` only those whose write ended well."""
     folder, fs = _fs(spark, table.path)
     if not fs.exists(folder):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("snapshot-"))
+    names = sorted(n for n in names if n.startswith("snapshot-"))
+    if committed:
+        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        names = [n for n in names if fs.exists(success(f"{table.path}/{n}/_SUCCESS"))]
+    return names
 
 
 def _next_snapshot(spark: SparkSession, table: KeyedTable) -> str:
@@ -71,8 +76,8 @@ def keyed_create(spark: SparkSession, path: str, families: list[str] | tuple[str
 
 
 def read_cells(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The resolved cells of the newest snapshot."""
-    snapshots = _snapshots(spark, table)
+    """The resolved cells of the newest snapshot that was written in full."""
+    snapshots = _snapshots(spark, table, committed=True)
     if not snapshots:
         return spark.createDataFrame([], CELL_SCHEMA)
     return spark.read.schema(CELL_SCHEMA).parquet(f"{table.path}/{snapshots[-1]}")

@@ -85,7 +85,7 @@ def write_hash_sharded(df: DataFrame, keys: list[str], out: str, shards: int = 2
 
 def split_last(value: Column, sep: str = "\t") -> tuple[Column, Column]:
     """Split a written ``key<sep>value`` line at its last separator."""
-    pattern = f"^(.*){sep}([^{sep}]*)$"
+    pattern = f"(?s)^(.*){sep}([^{sep}]*)$"
     return F.regexp_extract(value, pattern, 1), F.regexp_extract(value, pattern, 2)
 
 

@@ -22,7 +22,7 @@ EMPLOYEE_COLUMNS_DDL = ("name string, title string, dept string, full_or_part st
 def with_pay(employees: DataFrame) -> DataFrame:
     """Add ``annual`` (parsed salary) and ``annualized`` (rate x hours x 52)."""
     return (employees.withColumn("annual", currency_amount(F.col("annual_salary")))
-            .withColumn("annualized", annualize(currency_amount(F.col("hourly_rate")), F.col("hours"))))
+            .withColumn("annualized", annualize(currency_amount(F.col("hourly_rate"), "decimal(20,8)"), F.col("hours"))))
 
 
 def max_pay_by_department(employees: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def employee_table_from_csv(spark: SparkSession, csv_dir: str, table: str = "pay
 
 _PAY_SQL = """
 SELECT *, TRY_CAST(substr(annual_salary, 2) AS DECIMAL(18,2)) AS annual,
-       CAST(TRY_CAST(substr(hourly_rate, 2) AS DECIMAL(18,2)) * hours * 52 AS DECIMAL(18,2)) AS annualized,
+       CAST(TRY_CAST(substr(hourly_rate, 2) AS DECIMAL(20,8)) * hours * 52 AS DECIMAL(18,2)) AS annualized,
        CAST(trunc(TRY_CAST(substr(annual_salary, 2) AS DECIMAL(38,10))) AS BIGINT) AS whole
 FROM employees"""
 DEPARTMENT_MAX_PAY_SQL = f"""

@@ -32,7 +32,7 @@ def decode_postings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     source position. Nothing is deduplicated.
     """
     parsed = F.try_parse_json(F.col("value"))
-    is_object = parsed.isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    is_object = parsed.isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{")
     tagged = messages.select(*POSITION, "value", F.when(is_object, parsed).alias("_v"))
     postings = tagged.where(F.col("_v").isNotNull()).select(
         source_row_id(*POSITION).alias("posting_id"), *POSITION,

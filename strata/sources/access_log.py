@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from strata.functions.fields import wall_clock
 
 # host, anything, [dd/MMM/yyyy:HH:mm:ss +hhmm], "request", status, size (digits or -)
-LOG_PATTERN = (r'^(\S+) .*\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})'
-               r' [+-][0-9]{4}\] ".*" ([0-9]{3}) ([0-9]+|-)$')
+LOG_PATTERN = (r'(?s)^(\S+) .*\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})'
+               r' [+-][0-9]{4}\] ".*" ([0-9]{3}) ([0-9]+|-)\r?\z')
 # English three-letter month abbreviations in calendar order.
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 

@@ -54,12 +54,13 @@ def table_stream(spark: SparkSession, folder: str, schema: str, file_glob: str |
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of a fixed schema arriving in ``folder``, as a stream.
 
-    ``file_glob`` restricts the stream to matching file names, so one table's
-    files can be followed inside a folder shared with others.
+    ``file_glob`` names the table, or tables, to follow inside a folder shared
+    with others. Each may be one file or a folder of part files.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        # A pattern is expanded for files and folders alike, while a plain path must be a folder.
+        folder = f"{folder.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]"
     return reader.parquet(folder)

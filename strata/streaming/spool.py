@@ -15,7 +15,7 @@ from strata.streaming.runtime import run_until_done, start
 
 def spool_lines(spark: SparkSession, spool_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of new text files in ``spool_dir``, as a stream (column ``line``)."""
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(spool_dir).withColumnRenamed("value", "line")
@@ -40,7 +40,7 @@ def fan_out(lines: DataFrame, durable: str, log: str, checkpoints: str, trigger:
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """Lines committed by a text sink (its metadata log lists the committed files)."""
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def ingest_folder(spark: SparkSession, spool_dir: str, out: str, checkpoint: str,
