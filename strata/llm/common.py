@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.session import fresh_path
 
+#: Setting that drops a query's shuffle files when it ends instead of when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: White space as the corpus operators understand it: the blank and tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -17,11 +19,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     What follows starts from the written table, so it is neither computed twice
-    nor lost with an executor.
+    nor lost with an executor. Nothing needs the shuffle files behind it any more,
+    and they are dropped at once, so a job of many steps holds those of one.
     """
     spark = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
