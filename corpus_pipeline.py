@@ -42,10 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token count and ids of each document, and whether its ids decode to its text."""
-    ranks = read_vocabulary(byte_bpe.RANKS)
-    tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
-    return tokens.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
+    tokens = byte_bpe.round_trip(docs, read_vocabulary(byte_bpe.RANKS), keep_ids=True)
+    return tokens.select("doc_id", "lang", "source", "n_tokens", "ids",
+                         (F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("decodes"))
 
 
 STAGES = [

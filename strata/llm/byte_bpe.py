@@ -197,13 +197,18 @@ def _codec(kept: dict) -> Codec:
     return kept["codec"]
 
 
-def round_trip(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, ranks: str, text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: each text encoded, and its ids decoded again.
 
-    Only the digests leave the task, so the ids of a corpus need not be stored to
-    be compared. Null counts as empty.
+    Only the digests leave the task unless ``keep_ids`` asks for the column ``ids``
+    too, so the ids of a corpus need not be stored to be compared. One worker does
+    both ways with one merge table. Null counts as empty; columns of the same names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    fields = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    if keep_ids:
+        fields["ids"] = "array<int>"
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
@@ -212,11 +217,11 @@ def round_trip(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
             for part in groups_of(batch.tolist()):
                 ids = codec.encode(part)
                 rows += [(len(x), hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest(),
-                          hashlib.sha256(raw).hexdigest()) for x, raw in zip(ids, codec.decode(ids))]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                          hashlib.sha256(raw).hexdigest(), x)[:len(fields)] for x, raw in zip(ids, codec.decode(ids))]
+            yield pd.DataFrame(rows, columns=list(fields))
 
-    made = F.pandas_udf(run, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(F.col(text))
-    return docs.withColumn("made__", made).select(*docs.columns, "made__.*")
+    made = F.pandas_udf(run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(F.col(text))
+    return docs.withColumn("made__", made).select(*[c for c in docs.columns if c not in fields], "made__.*")
 
 
 def document_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
