@@ -111,13 +111,12 @@ def write_single_named(spark: SparkSession, df: DataFrame, out: str, basename: s
                        order: list[Column] | None = None, sep: str = "\t", mode: str = KEEP) -> str:
     """Write ``df`` as one delimited file called ``basename`` inside ``out``.
 
-    The sort runs over all partitions; ``coalesce(1)`` then only concatenates
-    the sorted ranges, in order, in the writing task. The part file this call
-    just committed is renamed; nothing else is touched.
+    One file is one writing task, which also sorts, spilling to disk as needed:
+    merging ranges sorted elsewhere could put them out of order. The part file
+    this call just committed is renamed; nothing else is touched.
     """
-    frame = df.orderBy(*order) if order else df
-    frame.select(delimited_line(df, sep).alias("value")).coalesce(1) \
-        .write.mode(mode).text(out)
+    frame = df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1)
+    frame.select(delimited_line(df, sep).alias("value")).write.mode(mode).text(out)
     return rename_part_file(spark, out, basename)
 
 

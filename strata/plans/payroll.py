@@ -8,6 +8,8 @@ reads the roster once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.functions.money import annualize, currency_amount, whole_dollars
@@ -77,18 +79,19 @@ def load_employee_table(spark: SparkSession, table: str, source_dir: str, locati
 
     The files are exposed through a CSV-backed staging view with the declared
     columns (one header line skipped per file). Each load writes them as
-    Parquet to ``location``, which this call owns: the first load creates it
-    and every later load of the same call replaces what the earlier one wrote.
-    ``table`` is then a session view of ``location``. Empty text is read as null.
+    Parquet to a new folder under ``location`` and points the session view
+    ``table`` at it, so a load that fails leaves the earlier contents in place.
+    Empty text is read as null.
     """
     staging = f"{table}_csv"
     register_csv_table(spark, staging, EMPLOYEE_COLUMNS_DDL, source_dir, header=True)
     cleaned = spark.table(staging).select(*[
         F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
         for c, t in spark.table(staging).dtypes])
-    for load in range(loads):
-        cleaned.write.mode("overwrite" if load else "errorifexists").parquet(location)
-    spark.read.schema(EMPLOYEE_COLUMNS_DDL).parquet(location).createOrReplaceTempView(table)
+    for _ in range(loads):
+        contents = f"{location}/load-{uuid.uuid4().hex[:12]}"
+        cleaned.write.parquet(contents)
+        spark.read.schema(EMPLOYEE_COLUMNS_DDL).parquet(contents).createOrReplaceTempView(table)
     return spark.table(table)
 
 

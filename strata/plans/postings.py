@@ -8,7 +8,7 @@ they are: identical postings and re-sent messages each count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from strata.functions.ids import source_row_id
 from strata.functions.json import encode_json
@@ -70,12 +70,16 @@ def company_profile(postings: DataFrame) -> DataFrame:
 
 
 def qualification_term_counts(postings: DataFrame) -> DataFrame:
-    """Lower-cased letter/digit terms of the minimum and preferred qualification texts."""
-    minimum = postings.select(F.explode(word_terms(F.col("minimum"))).alias("term"),
-                              F.lit(1).alias("in_minimum"), F.lit(0).alias("in_prefer"))
-    prefer = postings.select(F.explode(word_terms(F.col("prefer"))).alias("term"),
-                             F.lit(0).alias("in_minimum"), F.lit(1).alias("in_prefer"))
-    return minimum.unionByName(prefer).groupBy("term").agg(
+    """Lower-cased letter/digit terms of the minimum and preferred qualification texts.
+
+    Both texts are taken apart in one pass over the postings.
+    """
+    def terms(col: str, minimum: int, prefer: int) -> Column:
+        return F.transform(word_terms(F.coalesce(F.col(col), F.lit(""))), lambda t: F.struct(
+            t.alias("term"), F.lit(minimum).alias("in_minimum"), F.lit(prefer).alias("in_prefer")))
+
+    both = postings.select(F.inline(F.concat(terms("minimum", 1, 0), terms("prefer", 0, 1))))
+    return both.groupBy("term").agg(
         F.sum("in_minimum").cast("bigint").alias("n_minimum"),
         F.sum("in_prefer").cast("bigint").alias("n_prefer"))
 

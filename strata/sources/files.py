@@ -58,11 +58,6 @@ def register_csv_table(spark: SparkSession, name: str, columns_ddl: str,
         f"mode 'PERMISSIVE')")
 
 
-def load_overwrite(spark: SparkSession, table: str, source: DataFrame) -> None:
-    """Replace a table's contents with the rows of ``source``."""
-    source.write.insertInto(table, overwrite=True)
-
-
 def load_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFrame:
     """Lines from a Parquet table with a ``line`` column, or from text files."""
     if path.rstrip("/").endswith(".parquet"):

@@ -139,8 +139,25 @@ def test_basis_summary(spark):
     assert got[("AVIATION", "Salary")] == (4, 3, Decimal("450003.49"))
 
 
-def test_site_counts_without_broadcast(spark, monkeypatch):
-    expected = sorted(tuple(r) for r in audience.site_counts_for(members(spark), visits(spark), ["occupation"]).collect())
-    monkeypatch.setattr(audience, "fits_broadcast", lambda side: False)
-    got = sorted(tuple(r) for r in audience.site_counts_for(members(spark), visits(spark), ["occupation"]).collect())
-    assert got == expected
+def test_site_counts_multiply_namesakes(spark):
+    got = {tuple(r) for r in audience.site_counts_for(members(spark), visits(spark), ["occupation"]).collect()}
+    assert got == {("lawyer", "a.example", 2), ("programmer", "a.example", 2), ("lawyer", "b.example", 2),
+                   ("lawyer", "b.example/", 1), ("lawyer", "c.example", 1), ("programmer", "d.example", 1)}
+
+
+def test_name_shared_by_many_makes_one_row_per_url(spark):
+    # Made-up people: a thousand of them share one name.
+    crowd = spark.range(1000).selectExpr("id AS user_id", "'Ann' AS name", "20 AS age")
+    counts = audience.site_counts_for(crowd, visits(spark), [])
+    assert [tuple(r) for r in counts.collect()] == [("a.example", 2000)]
+
+
+def test_employee_table_can_be_loaded_again(spark, tmp_path):
+    # Made-up roster files; the second holds other rows than the first.
+    header = ",".join(c.split()[0] for c in payroll.EMPLOYEE_COLUMNS_DDL.split(","))
+    for name in ("old", "new"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "roster.csv").write_text(f"{header}\n{name},CLERK,LAW,F,Salary,,$10.00,\n")
+        loaded = payroll.load_employee_table(spark, "reloaded", str(tmp_path / name), str(tmp_path / "table"), loads=2)
+        assert [r.name for r in loaded.collect()] == [name]
+    assert [r.name for r in spark.table("reloaded").collect()] == ["new"]
