@@ -38,34 +38,40 @@ WORD = regex.compile(
 #: decoded by one query.
 QUERY_BYTES, STEP_ROWS, KEPT_WORDS, DECODED_TOKENS = 600_000, 20_000_000, 500_000, 1_000_000
 
-#: A pair's rank, the place of its left and that of its right token are packed into one number, so the least is the
-#: leftmost of lowest rank.
+#: A token's place is its word's number and its position, packed into one number so that one sort finds every token's
+#: successor. A pair's rank and both positions are packed likewise, so the least is the leftmost of lowest rank.
+#: A word without pairs is done: its tokens are kept and not looked at again.
 ENCODE = """
-WITH RECURSIVE parts(step, word, pos, id) AS (
-    SELECT 0, word, pos, id FROM new_parts
+WITH RECURSIVE parts(step, place, id, done) AS (
+    SELECT 0, place, id, false FROM new_parts
     UNION ALL
     (WITH pairs AS MATERIALIZED (
-        SELECT p.step, p.word, p.pos, p.id, (m.merged::BIGINT << 46) | (p.pos::BIGINT << 23) | p.next_pos AS pair
+        SELECT p.step, p.place, p.id, p.place >> 23 AS word,
+               (m.merged::BIGINT << 46) | ((p.place & 8388607) << 23) | (p.next_place & 8388607) AS pair
         FROM (
-            SELECT *, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-            FROM parts WHERE step < $steps WINDOW w AS (PARTITION BY word ORDER BY pos)
-        ) p LEFT JOIN merges m ON m.left_id = p.id AND m.right_id = p.next_id
+            SELECT *, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
+            FROM parts WHERE step < $steps AND NOT done WINDOW w AS (ORDER BY place)
+        ) p LEFT JOIN merges m
+          ON m.ids = CASE WHEN p.place >> 23 = p.next_place >> 23 THEN (p.id::BIGINT << 32) | p.next_id END
     )
-    SELECT step + 1, p.word, p.pos, CASE WHEN p.pair = b.pair THEN (b.pair >> 46)::INT ELSE p.id END
-    FROM pairs p JOIN (SELECT word, min(pair) AS pair FROM pairs WHERE pair IS NOT NULL GROUP BY word) b USING (word)
-    WHERE p.pos <> (b.pair & 8388607))
+    SELECT step + 1, p.place, CASE WHEN p.pair = b.pair THEN (b.pair >> 46)::INT ELSE p.id END, b.pair IS NULL
+    FROM pairs p LEFT JOIN (SELECT word, min(pair) AS pair FROM pairs WHERE pair IS NOT NULL GROUP BY word) b USING (word)
+    WHERE b.pair IS NULL OR (p.place & 8388607) <> (b.pair & 8388607))
 )
-SELECT word, step, list(id ORDER BY pos) AS ids
-FROM parts JOIN (SELECT word, max(step) AS step FROM parts GROUP BY word) USING (word, step)
-GROUP BY word, step
+SELECT place, id, done FROM parts WHERE done OR step = $steps ORDER BY place
 """
 
 DECODE = """
-SELECT text, string_agg(letters, '' ORDER BY pos) AS letters
+SELECT text, array_to_string(list(letters ORDER BY pos), '') AS letters
 FROM tokens JOIN vocabulary USING (id) GROUP BY text
 """
 
 
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """0 .. n - 1 for every n of ``lengths``, end to end."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 class Codec:
     """Encodes and decodes with one rank file, given as its text."""
 
@@ -75,8 +81,8 @@ class Codec:
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": tempfile.gettempdir()})
-        left, right, merged = (pa.array(np.array(x, np.int32)) for x in zip(*merges))
-        self._store("merges", pa.table({"left_id": left, "right_id": right, "merged": merged}))
+        left, right, merged = (np.array(x, np.int64) for x in zip(*merges))
+        self._store("merges", pa.table({"ids": left << 32 | right, "merged": merged.astype(np.int32)}))
         # Bytes stand as the Latin-1 letters of the same numbers, which text functions can join.
         self._store("vocabulary", pa.table({"id": pa.array(list(self.ranks.values()), pa.int32()),
                                             "letters": [t.decode("latin-1") for t in self.ranks]}))
@@ -89,25 +95,21 @@ class Codec:
 
     def _contract(self, words: list[str]) -> None:
         """Encode words that are no token as a whole."""
-        parts = {i: self.byte_ids[np.frombuffer(w.encode(), np.uint8)] for i, w in enumerate(words)}
-        while parts:
-            lengths = np.array([len(x) for x in parts.values()])
+        coded = [w.encode() for w in words]
+        numbers, lengths = np.arange(len(words)), np.array([len(x) for x in coded])
+        ids = self.byte_ids[np.frombuffer(b"".join(coded), np.uint8)]
+        while len(numbers):
             # The query keeps every step's rows, so long words take several rounds of fewer steps.
-            steps = max(8, int(STEP_ROWS // lengths.sum()))
-            self.db.register("new_parts", pa.table({
-                "word": np.repeat(np.array(list(parts), np.int32), lengths),
-                "pos": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]),
-                "id": np.concatenate(list(parts.values()))}))
-            found = self.db.sql(ENCODE, params={"steps": steps}).to_arrow_table()
+            steps = max(8, STEP_ROWS // len(ids))
+            self.db.register("new_parts", pa.table({"place": np.repeat(numbers << 23, lengths) + _positions(lengths), "id": ids}))
+            found = self.db.sql(ENCODE, params={"steps": int(steps)}).to_arrow_table()
             self.db.unregister("new_parts")
-            ids = found["ids"].combine_chunks()
-            flat, cuts = ids.values.to_numpy(zero_copy_only=False).astype(np.int32), ids.offsets.to_numpy()
-            parts = {}
-            for word, step, start, end in zip(found["word"].to_pylist(), found["step"].to_pylist(), cuts, cuts[1:]):
-                if step < steps:
-                    self.known[words[word]] = flat[start:end].tobytes()
-                else:
-                    parts[word] = flat[start:end]
+            ids, raw = found["id"].to_numpy(), found["id"].to_numpy().tobytes()
+            numbers, starts, lengths = np.unique(found["place"].to_numpy() >> 23, return_index=True, return_counts=True)
+            done = found["done"].to_numpy()[starts]
+            for word, start, size in zip(numbers[done].tolist(), starts[done].tolist(), lengths[done].tolist()):
+                self.known[words[word]] = raw[4 * start:4 * (start + size)]
+            ids, numbers, lengths = ids[np.repeat(~done, lengths)], numbers[~done], lengths[~done]
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all these words' tokens are known."""
@@ -115,7 +117,9 @@ class Codec:
             self.known = {}
         part: list[str] = []
         size = 0
-        for word in words - self.known.keys():
+        for word in words:
+            if word in self.known:
+                continue
             whole = self.ranks.get(word.encode())
             if whole is not None:
                 self.known[word] = np.int32(whole).tobytes()
@@ -142,7 +146,7 @@ class Codec:
             return out
         self.db.register("tokens", pa.table({
             "text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-            "pos": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]), "id": np.concatenate(ids)}))
+            "pos": _positions(lengths), "id": np.concatenate(ids)}))
         for text, letters in self.db.execute(DECODE).fetchall():
             out[text] = letters.encode("latin-1")
         self.db.unregister("tokens")
