@@ -36,7 +36,7 @@ WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Letters of distinct words encoded by one query, rows that it may pile up, words remembered by a worker, and tokens
 #: decoded by one query.
-QUERY_BYTES, STEP_ROWS, KEPT_WORDS, DECODED_TOKENS = 600_000, 20_000_000, 500_000, 1_000_000
+QUERY_BYTES, STEP_ROWS, KEPT_WORDS, DECODED_TOKENS = 60_000, 4_000_000, 500_000, 250_000
 
 #: A token's place is its word's number and its position, packed into one number so that one sort finds every token's
 #: successor. A pair's rank and both positions are packed likewise, so the least is the leftmost of lowest rank.
@@ -217,12 +217,12 @@ def round_trip(docs: DataFrame, ranks: str, text: str = "text", keep_ids: bool =
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
         for batch in batches:
-            rows = []
+            # A batch may hold a task's whole share of texts, so results leave part by part.
             for part in groups_of(batch.tolist()):
                 ids = codec.encode(part)
-                rows += [(len(x), hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest(),
-                          hashlib.sha256(raw).hexdigest(), x)[:len(fields)] for x, raw in zip(ids, codec.decode(ids))]
-            yield pd.DataFrame(rows, columns=list(fields))
+                yield pd.DataFrame([(len(x), hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest(),
+                                     hashlib.sha256(raw).hexdigest(), x)[:len(fields)] for x, raw in zip(ids, codec.decode(ids))],
+                                   columns=list(fields))
 
     made = F.pandas_udf(run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(F.col(text))
     return docs.withColumn("made__", made).select(*[c for c in docs.columns if c not in fields], "made__.*")
