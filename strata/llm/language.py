@@ -5,6 +5,9 @@ language that the markup declares, the suffix of the address, and what else the
 host publishes. How far each can be trusted is learned from the whole table by
 grouped counts of what the texts alone say. A host's own counts are smoothed
 towards those of its domain, and these towards all documents.
+
+Every declared language is learned, however few its texts are. A trigram that a
+language's texts don't show has the share that it has in all languages together.
 """
 
 from __future__ import annotations
@@ -19,15 +22,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import look_up, saved
+from strata.llm.common import look_up, positions, saved
 from strata.session import read_table
 
 # Executors get the functions below by value and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Declared texts per language that the trigram tables are learned from, about; and the fewest that make a language.
-SAMPLE_TEXTS, LEAST_TEXTS = 1000, 20
+#: Declared texts per language that the trigram tables are learned from, about; and tasks that count those of one language.
+SAMPLE_TEXTS, SALTS = 1000, 16
 ROWS = 1 << 16
+#: How much all languages' trigrams together count in each language's table, the same for rare and common languages.
+COMMON = 0.1
+#: Trigrams that a language must show for its own counts to weigh half, so that one mislabelled text doesn't outdo its real language.
+SCARCE = ROWS / 16
 #: Neighbouring trigrams share letters, so each counts as a third of an observation.
 TEXT_WEIGHT = 1 / 3
 #: Observations that a host's domain, and all documents, count for in a host's prior.
@@ -46,67 +53,82 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return ((codes * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64), np.cumsum([len(r) for r in raw])
 
 
-def learn(texts: list[str], languages: list[str], names: list[str]) -> np.ndarray:
-    """Log-likelihoods [trigram row, language]; the last column is that of text in no language at all."""
-    table = np.full((ROWS, len(names) + 1), math.log(1 / ROWS), np.float32)
-    for k, name in enumerate(names):
-        rows, _ = _trigrams([t for t, x in zip(texts, languages) if x == name] or [""])
-        counts = np.bincount(rows, minlength=ROWS) + 0.1
-        table[:, k] = np.log(counts / counts.sum())
+def count_trigrams(texts: list[str | None]) -> np.ndarray:
+    """How often each table row occurs in all texts together."""
+    return np.bincount(_trigrams(texts)[0], minlength=ROWS)
+
+
+def learn(counts: list[np.ndarray]) -> np.ndarray:
+    """Log-likelihoods [language, trigram row] from each language's counts; the last row is that of text in no language."""
+    whole = sum(counts, np.full(ROWS, 0.1))
+    whole *= COMMON / whole.sum()
+    table = np.full((len(counts) + 1, ROWS), math.log(1 / ROWS), np.float32)
+    for k, own in enumerate(counts):
+        table[k] = np.log((1 - COMMON) * own / (own.sum() + SCARCE) + whole)
     return table
 
 
 def text_evidence(texts: list[str | None], table: np.ndarray) -> np.ndarray:
     """Log-likelihoods [text, language or none]; zeros for texts without visible characters."""
     rows, ends = _trigrams(texts)
-    out = np.add.reduceat(table[rows[:ends[-1]]], np.append(0, ends[:-1])) * TEXT_WEIGHT
+    rows, starts = rows[:ends[-1]], np.append(0, ends[:-1])
+    # One language at a time, so that memory doesn't grow with their number.
+    out = np.stack([np.add.reduceat(of_language[rows], starts, dtype=np.float64) for of_language in table], 1) * TEXT_WEIGHT
     out[:, -1] -= DOUBT
     out[[not (t or "").strip() for t in texts]] = 0
     return out
 
 
-def _labelled_sample(docs: DataFrame) -> tuple[pd.DataFrame, list[str]]:
-    counts = {r["declared"]: r["count"] for r in docs.where("declared is not null").groupBy("declared").count()
-              .where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "declared").limit(100).collect()}
-    share = F.coalesce(*[F.when(F.col("declared") == name, SAMPLE_TEXTS / n) for name, n in counts.items()], F.lit(0.0))
-    draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1e6
+def _declared_languages(docs: DataFrame) -> tuple[list[str], list[np.ndarray]]:
+    """All declared languages and the trigram counts of a sample of each one's texts."""
+    named = docs.where("trim(declared) <> ''")
+    share = F.lit(float(SAMPLE_TEXTS)) / F.col("texts")
+    draw = F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) / 1e6
     # Long texts would only cost memory here: a few thousand characters show the trigrams of a language.
-    rows = docs.where(draw < share).select(F.substring("text", 1, 4000).alias("text"), "declared").toPandas()
-    return rows, sorted(counts)
+    sample = named.join(F.broadcast(named.groupBy("declared").agg(F.count("*").alias("texts"))), "declared").where(
+        draw < share).select("declared", F.pmod(F.xxhash64("text"), F.lit(SALTS)).alias("salt"), F.substring("text", 1, 4000).alias("text"))
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"declared": [key[0]], "counts": [count_trigrams(rows["text"].tolist()).astype(np.int64).tobytes()]})
+
+    def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(c, np.int64) for c in rows["counts"]], axis=0)
+        return pd.DataFrame({"declared": [key[0]], "counts": [total.astype(np.int32).tobytes()]})
+
+    schema = "declared string, counts binary"
+    found = sorted(sample.groupBy("declared", "salt").applyInPandas(count, schema).groupBy("declared").applyInPandas(add_up, schema).collect())
+    return [r["declared"] for r in found], [np.frombuffer(r["counts"], np.int32) for r in found]
 
 
-def _log_share(own: list[Column], total: Column, above: list[Column], weight: float) -> list[Column]:
-    """Shares of counts, smoothed towards the shares ``above``."""
-    return [(c + weight * a) / (total + weight) for c, a in zip(own, above)]
+def _domain_of(host: str) -> Column:
+    """The last two labels."""
+    return F.substring_index(host, ".", -2)
 
 
-def _counts_by(scored: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Per key, how many texts speak for each language, as an array."""
-    sums = [F.sum((F.col("spoken") == k).cast("double")) for k in range(size)]
-    return scored.where(" and ".join(f"{k} is not null" for k in keys)).where("spoken is not null").groupBy(*keys).agg(
-        F.array(*sums).alias("counts"))
+def _counts_by(scored: DataFrame, evidence: str) -> DataFrame:
+    """Per value of ``evidence``, how many texts speak for each language, and for any."""
+    each = scored.where(F.col(evidence).isNotNull() & F.col("spoken").isNotNull()).groupBy(evidence, "spoken").agg(
+        F.count("*").cast("double").alias("texts"))
+    return each.groupBy(evidence).agg(F.struct(
+        F.map_from_entries(F.collect_list(F.struct("spoken", "texts"))).alias("each"), F.sum("texts").alias("all")).alias(f"by_{evidence}"))
 
 
-def _given_language(scored: DataFrame, evidence: str, totals: list[float]) -> DataFrame:
-    """Log-probability of each value of ``evidence`` given each language."""
-    return _counts_by(scored, [evidence], len(totals)).select(evidence, F.array(*[
-        F.log((F.get("counts", F.lit(k)) + 0.5) / (t + 1.0)) for k, t in enumerate(totals)]).alias(f"by_{evidence}"))
+def _count(evidence: str, k: Column) -> Column:
+    return F.coalesce(F.try_element_at(F.col(f"by_{evidence}.each"), k), F.lit(0.0))
 
 
-def _host_priors(scored: DataFrame, totals: list[float]) -> DataFrame:
-    """Log-prior of each language on each host."""
-    size, everything = len(totals), sum(totals) + len(totals)
-    of_all = [F.lit((t + 1) / everything) for t in totals]
-    hosts = _counts_by(scored, ["domain", "host"], size)
-    domains = hosts.groupBy("domain").agg(F.array(*[F.sum(F.get("counts", F.lit(k))) for k in range(size)]).alias("domain_counts"))
+def _for_language(evidence: str, k: Column, total: Column, everything: float) -> Column:
+    """Log of how much likelier this value of ``evidence`` is in language ``k`` than in any; 0 without evidence."""
+    in_any = (F.col(f"by_{evidence}.all") + 0.5) / (everything + 1.0)
+    return F.coalesce(F.log((_count(evidence, k) + 0.5) / (total + 1.0) / in_any), F.lit(0.0))
 
-    def shares(name: str, above: list[Column]) -> list[Column]:
-        own = [F.get(name, F.lit(k)) for k in range(size)]
-        return _log_share(own, sum(own[1:], own[0]), above, PRIOR_WEIGHT)
 
-    smoothed = domains.select("domain", F.array(*shares("domain_counts", of_all)).alias("domain_share"))
-    return hosts.join(smoothed, "domain").select("host", F.transform(F.array(*shares(
-        "counts", [F.get("domain_share", F.lit(k)) for k in range(size)])), lambda x: F.log(x)).alias("by_host"))
+def _host_share(k: Column, of_all: Column) -> Column:
+    """Share of language ``k`` on the host, smoothed towards its domain's, and that towards all documents'; null without a host."""
+    share = of_all
+    for evidence in ("domain", "host"):
+        share = (_count(evidence, k) + PRIOR_WEIGHT * share) / (F.col(f"by_{evidence}.all") + PRIOR_WEIGHT)
+    return share
 
 
 def identify(docs: DataFrame, key: str, text: str, declared: str | None = None, host: str | None = None) -> DataFrame:
@@ -116,14 +138,15 @@ def identify(docs: DataFrame, key: str, text: str, declared: str | None = None,
     that of the host name, whose last label is the address suffix. Returns the
     key, ``declared``, ``language``, ``confidence`` and ``kept``. A null in either
     column is no evidence. A text without visible characters, or that fits no
-    language, has a null language and isn't kept. Without any declared language
-    to learn from, no row has a language.
+    language even with what else speaks for one, has a null language and isn't
+    kept. Without any declared language to learn from, no row has a language.
+    Time and the size of the tables grow with the number of declared languages.
     """
     plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                         (F.col(declared) if declared else F.lit(None).cast("string")).alias("declared"),
                         (F.lower(host) if host else F.lit(None).cast("string")).alias("host"))
-    sample, names = _labelled_sample(plain)
-    shared = docs.sparkSession.sparkContext.broadcast(learn(sample["text"].tolist(), sample["declared"].tolist(), names))
+    names, counts = _declared_languages(plain)
+    shared = docs.sparkSession.sparkContext.broadcast(learn(counts))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -132,33 +155,44 @@ def identify(docs: DataFrame, key: str, text: str, declared: str | None = None,
                 part.append(value)
                 held += len(value or "")
                 if held > GROUP_BYTES or i == len(batch):
-                    out += list(text_evidence(part, shared.value).astype(np.float64))
+                    out += list(text_evidence(part, shared.value))
                     part, held = [], 0
             yield pd.Series(out, dtype=object)
 
     scored = plain.withColumn("by_text", F.pandas_udf(run, "array<double>")("text")).drop("text")
-    best = F.array_position("by_text", F.array_max("by_text")) - 1
-    labels = F.split("host", r"\.")
+    best = F.array_position("by_text", F.array_max("by_text")).cast("int") - 1
     scored = saved(scored.withColumns({
         "spoken": F.when((F.array_min("by_text") < 0) & (best < len(names)), best),
-        "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."),
-        "suffix": F.when(F.size(labels) > 1, F.element_at(labels, -1)),
+        "domain": _domain_of("host"),
+        "suffix": F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)),
     }), "language-evidence")
-    found = {r["spoken"]: r["count"] for r in scored.groupBy("spoken").count().collect()}
-    totals = [float(found.get(k, 0)) for k in range(len(names))] or [0.0]
-    fused = look_up(scored, _given_language(scored, "declared", totals), "declared", "key")
-    fused = look_up(fused, _given_language(scored, "suffix", totals), "suffix", "key")
-    fused = look_up(fused, _host_priors(scored, totals), "host", "key")
-    weights = [F.get("by_text", F.lit(k)) + sum(
-        (F.coalesce(F.get(e, F.lit(k)), F.lit(0.0)) for e in ("by_declared", "by_suffix", "by_host")), F.lit(0.0))
-        for k in range(len(names))]
-    fused = fused.withColumn("fused", F.array(*weights).cast("array<double>"))
+    found = {r["spoken"]: r["count"] for r in scored.where("spoken is not null").groupBy("spoken").count().collect()}
+    everything = float(sum(found.values()))
+    totals = F.array(*[F.lit(float(found.get(k, 0))) for k in range(len(names))]).cast("array<double>")
+    hosts = _counts_by(scored, "host").withColumn("domain", _domain_of("host")).join(_counts_by(scored, "domain"), "domain").drop("domain")
+    fused = look_up(scored, _counts_by(scored, "declared"), "declared", "key")
+    fused = look_up(fused, _counts_by(scored, "suffix"), "suffix", "key")
+    fused = look_up(fused, hosts, "host", "key")
+
+    def weigh(k: Column) -> Column:
+        """Weight of language ``k``, and the same to hold against no language, where evidence beside the text can only help."""
+        total = F.get(totals, k)
+        of_all = (total + 1.0) / (everything + len(names))
+        share = _host_share(k, of_all)
+        stated = _for_language("declared", k, total, everything) + _for_language("suffix", k, total, everything)
+        text = F.get("by_text", k)
+        return F.struct((text + stated + F.coalesce(F.log(share), F.lit(0.0))).alias("weight"),
+                        (text + F.greatest(stated + F.coalesce(F.log(share / of_all), F.lit(0.0)), F.lit(0.0))).alias("at_best"))
+
+    fused = fused.withColumn("weighed", F.transform(positions(F.lit(len(names))), weigh))
+    fused = fused.withColumn("fused", F.col("weighed.weight"))
     top = F.array_max("fused")
+    fits = (F.array_min("by_text") < 0) & (F.array_max("weighed.at_best") >= F.element_at("by_text", -1))
     spread = F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))
-    confidence = F.when(F.col("spoken").isNotNull(), 1 / spread)
+    confidence = F.when(fits, 1 / spread)
     language = F.get(F.array(*[F.lit(n) for n in names]).cast("array<string>"), (F.array_position("fused", top) - 1).cast("int"))
     return fused.select(
-        F.col("key").alias(key), "declared", F.when(F.col("spoken").isNotNull(), language).alias("language"),
+        F.col("key").alias(key), "declared", F.when(fits, language).alias("language"),
         confidence.alias("confidence"), F.coalesce(confidence >= MIN_CONFIDENCE, F.lit(False)).alias("kept"))
 
 

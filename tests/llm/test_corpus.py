@@ -127,6 +127,28 @@ def test_languages_fuse_evidence(spark):
     assert out[201]["language"] is None and not out[201]["kept"] and len(out) == 83
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up sentences: two languages of three texts each, one of them in a script of its own, beside a common one.
+    rows = [(i, f"the house and the garden of number {i}", "en", "a.example.uk") for i in range(40)]
+    rows += [(100 + i, f"la casa y el jardín del número {i}", "es", "a.example.uk") for i in range(3)]
+    rows += [(200 + i, f"дом и сад под номером {i}", "ru", "b.example.ru") for i in range(3)]
+    rows += [(300, "сад и дом", None, None), (301, "el jardín y la casa", None, None), (302, "漢字仮名交じり文の庭と家", None, None)]
+    out = by_id(language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"),
+                                  "doc_id", "text", "lang", "source"))
+    assert all(out[i]["language"] == declared and out[i]["kept"] for i, _, declared, _ in rows[:46])
+    assert out[300]["language"] == "ru" and out[301]["language"] == "es" and not out[302]["kept"]
+
+
+def test_other_evidence_counts_before_a_text_is_rejected(spark):
+    # Made-up sentences; the last two are the same short text, once on a host that speaks for a language.
+    rows = [(i, f"the house and the garden of number {i}", "en", "a.example.uk") for i in range(40)]
+    rows += [(100 + i, f"дом и сад под номером {i}", "ru", "b.example.ru") for i in range(3)]
+    rows += [(200, "Эхо цеха", None, "b.example.ru"), (201, "Эхо цеха", None, None)]
+    out = by_id(language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"),
+                                  "doc_id", "text", "lang", "source"))
+    assert out[200]["language"] == "ru" and out[200]["kept"] and not out[201]["kept"]
+
+
 def test_toxicity_learns_made_up_insults():
     clean = [f"{PROSE} number {i}" for i in range(60)]
     toxic = [f"{PROSE} you {w} number {i}" for i in range(20) for w in ("grobnik", "snarfle", "blorgon")]
