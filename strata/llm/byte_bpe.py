@@ -39,24 +39,25 @@ WORD = regex.compile(
 QUERY_BYTES, STEP_ROWS, KEPT_WORDS, DECODED_TOKENS = 60_000, 4_000_000, 500_000, 250_000
 
 #: A token's place is its word's number and its position, packed into one number so that one sort finds every token's
-#: successor. A pair's rank and both positions are packed likewise, so the least is the leftmost of lowest rank.
+#: successor. A pair's rank, its position and the distance to its second token are packed likewise, so the least is the
+#: leftmost of lowest rank. Positions have 31 bits, as many as the longest string needs; distances, the lengths of tokens, 15.
 #: A word without pairs is done: its tokens are kept and not looked at again.
 ENCODE = """
 WITH RECURSIVE parts(step, place, id, done) AS (
     SELECT 0, place, id, false FROM new_parts
     UNION ALL
     (WITH pairs AS MATERIALIZED (
-        SELECT p.step, p.place, p.id, p.place >> 23 AS word,
-               (m.merged::BIGINT << 46) | ((p.place & 8388607) << 23) | (p.next_place & 8388607) AS pair
+        SELECT p.step, p.place, p.id, p.place >> 31 AS word,
+               (m.merged::BIGINT << 46) | ((p.place & 2147483647) << 15) | ((p.next_place - p.place) & 32767) AS pair
         FROM (
             SELECT *, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
             FROM parts WHERE step < $steps AND NOT done WINDOW w AS (ORDER BY place)
         ) p LEFT JOIN merges m
-          ON m.ids = CASE WHEN p.place >> 23 = p.next_place >> 23 THEN (p.id::BIGINT << 32) | p.next_id END
+          ON m.ids = CASE WHEN p.place >> 31 = p.next_place >> 31 THEN (p.id::BIGINT << 32) | p.next_id END
     )
     SELECT step + 1, p.place, CASE WHEN p.pair = b.pair THEN (b.pair >> 46)::INT ELSE p.id END, b.pair IS NULL
     FROM pairs p LEFT JOIN (SELECT word, min(pair) AS pair FROM pairs WHERE pair IS NOT NULL GROUP BY word) b USING (word)
-    WHERE b.pair IS NULL OR (p.place & 8388607) <> (b.pair & 8388607))
+    WHERE b.pair IS NULL OR (p.place & 2147483647) <> ((b.pair >> 15) & 2147483647) + (b.pair & 32767))
 )
 SELECT place, id, done FROM parts WHERE done OR step = $steps ORDER BY place
 """
@@ -80,6 +81,10 @@ class Codec:
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.joined = np.zeros((256, 256), bool)  # bytes that stand side by side in some token
+        for t in self.ranks:
+            for a, b in zip(t, t[1:]):
+                self.joined[a, b] = True
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": tempfile.gettempdir()})
         left, right, merged = (np.array(x, np.int64) for x in zip(*merges))
         self._store("merges", pa.table({"ids": left << 32 | right, "merged": merged.astype(np.int32)}))
@@ -101,11 +106,11 @@ class Codec:
         while len(numbers):
             # The query keeps every step's rows, so long words take several rounds of fewer steps.
             steps = max(8, STEP_ROWS // len(ids))
-            self.db.register("new_parts", pa.table({"place": np.repeat(numbers << 23, lengths) + _positions(lengths), "id": ids}))
+            self.db.register("new_parts", pa.table({"place": np.repeat(numbers << 31, lengths) + _positions(lengths), "id": ids}))
             found = self.db.sql(ENCODE, params={"steps": int(steps)}).to_arrow_table()
             self.db.unregister("new_parts")
             ids, raw = found["id"].to_numpy(), found["id"].to_numpy().tobytes()
-            numbers, starts, lengths = np.unique(found["place"].to_numpy() >> 23, return_index=True, return_counts=True)
+            numbers, starts, lengths = np.unique(found["place"].to_numpy() >> 31, return_index=True, return_counts=True)
             done = found["done"].to_numpy()[starts]
             for word, start, size in zip(numbers[done].tolist(), starts[done].tolist(), lengths[done].tolist()):
                 self.known[words[word]] = raw[4 * start:4 * (start + size)]
@@ -132,25 +137,37 @@ class Codec:
         if part:
             self._contract(part)
 
+    def _pieces(self, word: str) -> list[str]:
+        """A long word cut between letters that no token joins, so its pieces are encoded on their own."""
+        if len(word) <= QUERY_BYTES:
+            return [word]
+        raw = word.encode()
+        data = np.frombuffer(raw, np.uint8)
+        cuts = np.flatnonzero(~self.joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)) + 1
+        return [raw[a:b].decode() for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(raw)])]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null."""
         split = [WORD.findall(t or "") for t in texts]
+        for i, text in enumerate(texts):
+            if len(text or "") > QUERY_BYTES:
+                split[i] = [piece for word in split[i] for piece in self._pieces(word)]
         self.learn({w for words in split for w in words})
         return [np.frombuffer(b"".join([self.known[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for."""
-        out = [b""] * len(ids)
-        lengths = np.array([len(x) for x in ids], np.int64)
-        if not lengths.sum():
-            return out
-        self.db.register("tokens", pa.table({
-            "text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-            "pos": _positions(lengths), "id": np.concatenate(ids)}))
-        for text, letters in self.db.execute(DECODE).fetchall():
-            out[text] = letters.encode("latin-1")
-        self.db.unregister("tokens")
-        return out
+        out: list[list[bytes]] = [[] for _ in ids]
+        texts = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in ids])
+        tokens = np.concatenate([np.array([], np.int32), *ids])
+        # A long text takes several queries, each for the tokens that follow.
+        for at in range(0, len(tokens), DECODED_TOKENS):
+            part = slice(at, at + DECODED_TOKENS)
+            self.db.register("tokens", pa.table({"text": texts[part], "pos": np.arange(len(tokens[part])), "id": tokens[part]}))
+            for text, letters in self.db.execute(DECODE).fetchall():
+                out[text].append(letters.encode("latin-1"))
+            self.db.unregister("tokens")
+        return [b"".join(parts) for parts in out]
 
 
 def groups_of(texts: list[str | None], size: int = 2 * DECODED_TOKENS) -> Iterator[list[str | None]]:

@@ -103,6 +103,14 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
         assert out[i]["ids"] == library.encode_ordinary(t or "") and bytes(out[i]["decoded"]) == (t or "").encode()
 
 
+def test_a_word_of_more_than_eight_megabytes_is_encoded():
+    codec = byte_bpe.Codec(read_vocabulary(byte_bpe.RANKS))
+    # A made-up word of a letter that no token joins to another, and an ordinary one.
+    word = "\U00020000" * (1 + (1 << 21))
+    long, short = codec.encode([word, "grobnik"])
+    assert len(long) == len(word.encode()) and codec.decode([long, short]) == [word.encode(), b"grobnik"]
+
+
 def test_near_copies_share_a_group(docs):
     out = by_id(jaccard.join_similar(docs))
     assert out[6]["component_id"] == out[5]["component_id"] == 4
