@@ -3,6 +3,9 @@
 Toxic documents go first, then texts in no recognisable language, then all but
 one of each group of near-copies, then documents that repeat benchmark passages.
 What is left is encoded as tokens. Each stage is written before the next reads it.
+
+Stages decide by a number that the first one gives each row for itself, so rows
+without a ``doc_id`` and rows that share one are judged one by one.
 """
 
 from __future__ import annotations
@@ -15,29 +18,44 @@ from strata.llm.common import read_vocabulary, saved
 from strata.session import read_table
 
 
-def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    return docs.join(keys.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+ROW = "row_number__"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own, in a written table, so that every reading finds the same numbers."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _only(numbered: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    return numbered.join(rows.select(ROW), ROW, "left_semi").select(columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, accepts."""
+    """Documents that the toxicity model, trained on the labelled ones, accepts, each with a row number."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, model, name="score__").where(F.col("score__") < toxicity.TOXIC_FROM).drop("score__")
+    accepted = toxicity.score_texts(docs, model, name="score__").where(F.col("score__") < toxicity.TOXIC_FROM)
+    return accepted.drop("score__").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    return _only(docs, language.identify(docs, "doc_id", "text", "lang", "source").where("kept"))
+    rows = _numbered(docs)
+    return _only(rows, language.identify(rows, ROW, "text", "lang", "source").where("kept"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    return _only(docs, jaccard.join_similar(docs).where("doc_id = component_id"))
+    """The document with the smallest id of each group of near-copies; one without an id only if none has one."""
+    rows = _numbered(docs)
+    groups = jaccard.join_similar(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return _only(rows, first.select(f"first.{ROW}"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return _only(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("not contaminated"))
+    rows = _numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), ROW)
+    return _only(rows, leaks.where("not contaminated"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from strata.llm import (byte_bpe, decontaminate, hashing, jaccard, language, quality, sharding, token_counts, toxicity,
                         urls, warc)
 from strata.llm.common import read_vocabulary
@@ -157,6 +158,24 @@ def test_other_evidence_counts_before_a_text_is_rejected(spark):
     assert out[200]["language"] == "ru" and out[200]["kept"] and not out[201]["kept"]
 
 
+def test_stages_judge_rows_without_an_id_and_with_the_same_one(spark, tmp_path):
+    # Made-up sentences: two rows without an id, and one row that occurs twice.
+    rows = [(None, PROSE, "en", "host"), (None, f"nobody {PROSE[::-1]}", "en", "host"), (7, PROSE.upper() + " ONCE", "en", "host"),
+            (8, "a twice told tale of two cities", "en", "host"), (8, "a twice told tale of two cities", "en", "host")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([("a", "told tale of two")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        return sorted((r["doc_id"] or 0, r["text"]) for r in out.collect())
+
+    texts = [(r[0] or 0, r[1]) for r in rows]
+    assert left(corpus_pipeline.keep_known_languages) == sorted(texts)
+    assert left(corpus_pipeline.keep_one_of_each_group) == sorted(texts[1:4])
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted(texts[:3])
+
+
 def test_toxicity_learns_made_up_insults():
     clean = [f"{PROSE} number {i}" for i in range(60)]
     toxic = [f"{PROSE} you {w} number {i}" for i in range(20) for w in ("grobnik", "snarfle", "blorgon")]
