@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import look_up, positions, saved
+from strata.llm.urls import host_of
 from strata.session import read_table
 
 # Executors get the functions below by value and need no copy of the package.
@@ -199,3 +200,12 @@ def identify(docs: DataFrame, key: str, text: str, declared: str | None = None,
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, from its text, its declared language and its source."""
     return identify(read_table(spark, base_dir, "documents"), "doc_id", "text", "lang", "source")
+
+
+def identify_pages(pages: DataFrame) -> DataFrame:
+    """Language of web pages (``page_id``, ``url``, ``html``), from their visible text, html tag and address."""
+    parts = pages.select(
+        "page_id", F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ").alias("text"),
+        F.nullif(F.regexp_extract("html", r"(?i)<html\b[^>]*\slang\s*=\s*[\"']?([\w-]+)", 1), F.lit("")).alias("lang"),
+        F.nullif(F.regexp_replace(host_of(F.col("url")), r":\d*$", ""), F.lit("")).alias("host"))
+    return identify(parts, "page_id", "text", "lang", "host")

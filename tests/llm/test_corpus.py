@@ -158,6 +158,16 @@ def test_other_evidence_counts_before_a_text_is_rejected(spark):
     assert out[200]["language"] == "ru" and out[200]["kept"] and not out[201]["kept"]
 
 
+def test_page_languages_use_the_html_tag_and_the_address(spark):
+    # Made-up pages; the last two say the same, and only the suffix of their addresses differs.
+    rows = [(i, f"http://a.one.es/{i}", f'<html lang="es"><script>the</script><p>la casa y el jardín {i}</p></html>') for i in range(20)]
+    rows += [(100 + i, f"http://b.two.fr:80/{i}", f'<html lang="fr"><p>la maison et le jardin {i}</p></html>') for i in range(20)]
+    rows += [(200, "http://c.three.es/", "<html><p>la</p></html>"), (201, "http://d.four.fr/", "<html><p>la</p></html>")]
+    out = by_id(language.identify_pages(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert out[0]["declared"] == out[0]["language"] == "es" and out[100]["declared"] == out[100]["language"] == "fr"
+    assert out[200]["language"] == "es" and out[201]["language"] == "fr"
+
+
 def test_stages_judge_rows_without_an_id_and_with_the_same_one(spark, tmp_path):
     # Made-up sentences: two rows without an id, and one row that occurs twice.
     rows = [(None, PROSE, "en", "host"), (None, f"nobody {PROSE[::-1]}", "en", "host"), (7, PROSE.upper() + " ONCE", "en", "host"),
