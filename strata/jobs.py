@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from strata.operators.sinks import KEEP, REPLACE
-from strata.plans import audience, text, weather, weblogs
+from strata.plans import audience, browsing, members, postings, text, weather, weblogs
 from strata.session import build_session
 from strata.streaming import counts, postings as posting_stream, spool, trades as trade_stream
 
@@ -38,11 +38,17 @@ BATCH_JOBS = {
     "access_log_parse": weblogs.run_access_log_parse,
     "status_count_in_period": weblogs.run_status_count_in_period,
     "frequent_clients": weblogs.run_frequent_clients,
+    "prose_search_index": text.run_prose_search_index,
+    "visit_sessions": browsing.run_visit_sessions,
+    "sites_visited_together": browsing.run_sites_visited_together,
+    "posting_catalogue": postings.run_posting_catalogue,
+    "member_load": members.run_member_load,
 }
 # Streams append to their own batch folders and resume from their checkpoint.
 STREAM_JOBS = {
     "posting_stream_append": posting_stream.run_posting_stream_append,
     "trade_stream_upsert": trade_stream.run_trade_stream_upsert,
+    "trade_revisions": trade_stream.run_trade_revisions,
     "spool_ingest": spool.run_spool_ingest,
     "stream_word_count": counts.run_stream_word_count,
     "stream_yearly_mean": counts.run_stream_yearly_mean,

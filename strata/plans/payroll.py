@@ -8,12 +8,11 @@ reads the roster once.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.functions.money import annualize, currency_amount, whole_dollars
 from strata.operators.relational import mean_of_means, top_k_per_group
+from strata.operators.tables import declare_table, replace_contents
 from strata.session import fresh_path, read_table
 from strata.sources.files import register_csv_table
 
@@ -73,26 +72,22 @@ def basis_summary(employees: DataFrame) -> DataFrame:
         F.sum("_yearly").cast("decimal(28,2)").alias("total_pay"))
 
 
-def load_employee_table(spark: SparkSession, table: str, source_dir: str, location: str,
-                        loads: int = 1) -> DataFrame:
-    """Register CSV payroll files as ``table`` and load them, replacing earlier loads.
+def load_employee_table(spark: SparkSession, table: str, source_dir: str, tables: str, loads: int = 1) -> DataFrame:
+    """Load CSV payroll files into the lasting table ``table`` under ``tables``, replacing earlier loads.
 
     The files are exposed through a CSV-backed staging view with the declared
-    columns (one header line skipped per file). Each load writes them as
-    Parquet to a new folder under ``location`` and points the session view
-    ``table`` at it, so a load that fails leaves the earlier contents in place.
-    Empty text is read as null.
+    columns (one header line skipped per file). The table outlives the session, and
+    a load that fails leaves the earlier contents in place. Empty text is read as null.
     """
     staging = f"{table}_csv"
     register_csv_table(spark, staging, EMPLOYEE_COLUMNS_DDL, source_dir, header=True)
     cleaned = spark.table(staging).select(*[
         F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
         for c, t in spark.table(staging).dtypes])
+    declare_table(spark, tables, table, EMPLOYEE_COLUMNS_DDL)
     for _ in range(loads):
-        contents = f"{location}/load-{uuid.uuid4().hex[:12]}"
-        cleaned.write.parquet(contents)
-        spark.read.schema(EMPLOYEE_COLUMNS_DDL).parquet(contents).createOrReplaceTempView(table)
-    return spark.table(table)
+        loaded = replace_contents(spark, tables, table, cleaned)
+    return loaded
 
 
 # ---------------------------------------------------------------- queries

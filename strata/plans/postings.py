@@ -14,6 +14,7 @@ from strata.functions.ids import source_row_id
 from strata.functions.json import encode_json
 from strata.functions.text import word_terms
 from strata.operators.relational import top_k
+from strata.operators.sinks import KEEP
 from strata.session import fresh_path, read_table, spread
 from strata.sources.files import read_quoted_csv
 
@@ -24,18 +25,19 @@ POSITION = ["topic", "partition", "offset"]
 POSTING_COLUMNS = ["posting_id", *POSITION, *POSTING_FIELDS]
 
 
-def decode_postings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_postings(messages: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Messages to posting rows; returns ``(postings, rejects)``.
 
     A value that parses as a JSON object gives one row with the seven fields
     as written (null when missing); anything else goes to ``rejects`` with its
-    source position. Nothing is deduplicated.
+    source position. Nothing is deduplicated. Message columns named in ``carry``
+    are passed on with the postings.
     """
     parsed = F.try_parse_json(F.col("value"))
     is_object = parsed.isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{")
-    tagged = messages.select(*POSITION, "value", F.when(is_object, parsed).alias("_v"))
+    tagged = messages.select(*POSITION, *carry, "value", F.when(is_object, parsed).alias("_v"))
     postings = tagged.where(F.col("_v").isNotNull()).select(
-        source_row_id(*POSITION).alias("posting_id"), *POSITION,
+        source_row_id(*POSITION).alias("posting_id"), *POSITION, *carry,
         *[F.try_variant_get("_v", f"$.{f}", "string").alias(f) for f in POSTING_FIELDS])
     rejects = tagged.where(F.col("_v").isNull()).select(*POSITION, "value")
     return postings, rejects
@@ -112,6 +114,24 @@ def csv_to_json(spark: SparkSession, csv_path: str, out: str, mode: str = "error
     return spark.read.schema(POSTING_FIELDS_DDL).json(out)
 
 
+def catalogue_of(postings: DataFrame) -> DataFrame:
+    """Distinct postings with the number of messages that carried each, and its first and last sighting.
+
+    Header messages, whose fields hold the column titles, are left out. Postings are
+    grouped by a digest of their seven texts, which also tells null from empty text;
+    each task sends the texts of a posting on once, however often it is repeated.
+    """
+    titles = {"company": "Company", "title": "Title", "category": "Category", "location": "Location"}
+    header = F.lit(True)
+    for field, title in titles.items():
+        header = header & F.col(field).eqNullSafe(F.lit(title))
+    texts = F.struct(*POSTING_FIELDS)
+    return postings.where(~header).groupBy(F.sha2(F.to_json(texts), 256).alias("_digest")).agg(
+        F.any_value(texts).alias("_p"), F.count(F.lit(1)).alias("n_messages"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).select(
+        *[F.col(f"_p.{f}").alias(f) for f in POSTING_FIELDS], "n_messages", "first_seen", "last_seen")
+
+
 # ---------------------------------------------------------------- queries
 
 def top_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,6 +171,17 @@ def read_messages_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("source_offset", "value")
 
 
+def posting_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct postings of the topic with first and last sighting; undecodable messages are written to a rejects folder."""
+    return run_posting_catalogue(spark, base_dir, fresh_path(spark, "posting_catalogue"))
+
+
+def run_posting_catalogue(spark: SparkSession, base_dir: str, out: str, mode: str = KEEP) -> DataFrame:
+    """Write the catalogue under ``out/catalogue`` and undecodable messages under ``out/rejects``; return the catalogue."""
+    decoded, rejects = decode_postings(spread(read_table(spark, base_dir, "posting_messages")), carry=("timestamp",))
+    rejects.write.mode(mode).parquet(f"{out}/rejects")
+    catalogue_of(decoded).write.mode(mode).parquet(f"{out}/catalogue")
+    return spark.read.parquet(f"{out}/catalogue")
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)
@@ -190,3 +221,9 @@ SELECT term, CAST(sum(m) AS BIGINT) AS n_minimum, CAST(sum(p) AS BIGINT) AS n_pr
 POSTING_STREAM_CATEGORY_COUNTS_SQL = f"SELECT category, count(*) AS n FROM ({POSTINGS_TABLE_SQL}) GROUP BY category"
 POSTINGS_CSV_TO_JSON_SQL = f"""
 SELECT company, title, category, location, responsibility, minimum, prefer FROM ({POSTINGS_TABLE_SQL})"""
+POSTING_CATALOGUE_SQL = f"""
+SELECT company, title, category, location, responsibility, minimum, prefer, count(*) AS n_messages,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM ({POSTINGS_TABLE_SQL.replace("AS prefer", 'AS prefer, "timestamp"')})
+WHERE (company, title, category, location) IS DISTINCT FROM ('Company', 'Title', 'Category', 'Location')
+GROUP BY company, title, category, location, responsibility, minimum, prefer"""

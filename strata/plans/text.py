@@ -90,6 +90,29 @@ def rare_letter_counts(lines: DataFrame, below: int = 3) -> DataFrame:
     return letters.groupBy("letter").agg(F.sum("n").alias("n"))
 
 
+def search_index(lines: DataFrame) -> DataFrame:
+    """The terms of every file: how often each occurs there, in how many files, and how strongly it marks the file.
+
+    A term is a longest run of letters, combining marks and decimal digits of any
+    script, in lower case. Its weight in a file is its count there times the
+    logarithm of one plus all files over those that hold it.
+    """
+    terms = F.regexp_extract_all("line", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    postings = lines.select("file_name", F.explode(terms).alias("term")).groupBy(F.lower("term").alias("term"), "file_name").agg(
+        F.count(F.lit(1)).alias("n"))
+    files = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n_files"))
+    n_all = lines.select("file_name").distinct().count()
+    return postings.join(files, "term").select(
+        "term", "file_name", "n", "n_files", (F.col("n") * F.log(1 + F.lit(float(n_all)) / F.col("n_files"))).alias("weight"))
+
+
+def find_files(index: DataFrame, terms: list[str]) -> DataFrame:
+    """The files that hold any of the terms, with the sum of their weights, the best match first."""
+    wanted = [t.lower() for t in terms]
+    return index.where(F.col("term").isin(wanted)).groupBy("file_name").agg(
+        F.sum("weight").alias("score")).orderBy(F.col("score").desc(), "file_name")
+
+
 # ---------------------------------------------------------------- queries
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,6 +193,11 @@ def word_count_two_shards(spark: SparkSession, base_dir: str) -> DataFrame:
                                     fresh_path(spark, "word_count_two_shards"))
 
 
+def prose_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A weighted search index over the prose files."""
+    return search_index(read_table(spark, base_dir, "prose_lines"))
+
+
 # ---------------------------------------------------------------- jobs
 # Each job writes to ``out``; pass ``mode=REPLACE`` to let a rerun replace it.
 
@@ -208,6 +236,11 @@ def run_word_count_two_shards(spark: SparkSession, source: str, out: str, mode:
     word_count_sharded_files(spark, load_lines(spark, source), out, mode=mode)
 
 
+def run_prose_search_index(spark: SparkSession, base_dir: str, out: str, mode: str = KEEP) -> None:
+    """Write the index as Parquet, sorted by term, so that a search for a few terms reads little of it."""
+    prose_search_index(spark, base_dir).repartitionByRange("term").sortWithinPartitions("term").write.mode(mode).parquet(out)
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Each constant states a job's result over the tables registered as views.
 
@@ -242,3 +275,9 @@ SELECT letter, sum(n) AS n FROM (
   FROM ({_SPACE_COUNTS_SQL}) WHERE n < 3)
 GROUP BY letter"""
 WORD_COUNT_AVRO_SQL = f"SELECT word AS key, CAST(n AS INTEGER) AS value FROM ({WORD_COUNT_SQL})"
+PROSE_SEARCH_INDEX_SQL = r"""
+WITH t AS (SELECT file_name, lower(unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+'))) AS term FROM prose_lines),
+     p AS (SELECT term, file_name, count(*) AS n FROM t GROUP BY ALL)
+SELECT term, file_name, n, count(*) OVER (PARTITION BY term) AS n_files,
+       n * ln(1 + (SELECT count(DISTINCT file_name) FROM prose_lines) / count(*) OVER (PARTITION BY term)) AS weight
+FROM p"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.operators.relational import group_argmax
+from strata.operators.relational import group_argmax, merge_partial_means
 from strata.operators.sinks import (
     KEEP, avro_record_schema, order_by_avro_schema, write_avro_records, write_delimited,
     write_range_routed, write_single_named, write_text,
@@ -146,6 +146,23 @@ def write_yearly_maxima(spark: SparkSession, readings: DataFrame, out: str, mode
     return read_avro(spark, out)
 
 
+def monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """Per station and month: the mean of its valid readings, and how far it is from the station's normal for that calendar month.
+
+    The normal is the mean of all the station's readings in the calendar month, over
+    all years. It is added up from the months' sums and counts, so readings are
+    aggregated once and the rest works on months.
+    """
+    month = ["station_id", F.year("observed_at").alias("year"), F.month("observed_at").alias("month")]
+    months = valid_readings(readings).where(F.col("observed_at").isNotNull()).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("temperature").cast("bigint")).alias("_sum"))
+    normals = merge_partial_means(months.select("station_id", "month", F.col("_sum").alias("sum"), F.col("n_readings").alias("count")),
+                                  ["station_id", "month"], alias="normal").select("station_id", "month", "normal")
+    mean = F.col("_sum") / F.col("n_readings")
+    return months.join(normals, ["station_id", "month"]).select(
+        "station_id", "year", "month", "n_readings", mean.alias("mean_temperature"), "normal", (mean - F.col("normal")).alias("anomaly"))
+
+
 # ---------------------------------------------------------------- queries
 
 def weather_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,6 +228,11 @@ def approx_yearly_temperature_median(spark: SparkSession, base_dir: str) -> Data
     return approx_quantiles(valid, ["year"], "temperature", {"p50": 0.5, "p90": 0.9})
 
 
+def station_monthly_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean temperature of every station and its departure from the long-term normal."""
+    return monthly_anomalies(readings_of(weather_lines(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_weather_decode(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
@@ -318,3 +340,9 @@ SELECT station_id, year, count(DISTINCT CAST(observed_at AS DATE)) AS n_days,
        min(CAST(observed_at AS DATE)) AS first_day, max(CAST(observed_at AS DATE)) AS last_day
 FROM ({WEATHER_READINGS_SQL}) WHERE valid AND year IS NOT NULL AND observed_at IS NOT NULL
 GROUP BY station_id, year"""
+STATION_MONTHLY_ANOMALIES_SQL = f"""
+WITH m AS (SELECT station_id, CAST(year(observed_at) AS INTEGER) AS year, CAST(month(observed_at) AS INTEGER) AS month,
+                  count(*) AS n, sum(temperature) AS total
+           FROM ({WEATHER_DECODE_SQL}) WHERE valid AND observed_at IS NOT NULL GROUP BY ALL),
+     k AS (SELECT *, sum(total) OVER w / sum(n) OVER w AS normal FROM m WINDOW w AS (PARTITION BY station_id, month))
+SELECT station_id, year, month, n, total / n, normal, total / n - normal FROM k"""

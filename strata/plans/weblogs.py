@@ -72,6 +72,23 @@ def hourly_profile(parsed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def traffic_by_page(requests: DataFrame) -> DataFrame:
+    """Per requested page: requests, distinct hosts, responses that found no page, and bytes sent.
+
+    A request has three parts with single spaces between them, else it names no
+    page; the page is the second one up to a question mark. Requests are added up
+    per page and host first, so the hosts of a busy page are counted exactly by many
+    tasks.
+    """
+    page = F.substring_index(F.split("request", " ").getItem(1), "?", 1)
+    sent = F.when(F.col("size") == "-", F.lit("0")).otherwise(F.col("size")).cast("bigint")
+    named = requests.where(F.col("request").rlike(r"^[^ ]+ [^ ]+ [^ ]+\z"))
+    per_host = named.groupBy(page.alias("page"), "host").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == 404).alias("missing"), F.sum(sent).alias("bytes"))
+    return per_host.groupBy("page").agg(F.sum("n").alias("n_requests"), F.count(F.lit(1)).alias("n_clients"),
+                                        F.sum("missing").alias("n_not_found"), F.sum("bytes").alias("bytes_sent"))
+
+
 # ---------------------------------------------------------------- queries
 
 def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,6 +128,12 @@ def approx_distinct_clients_per_day(spark: SparkSession, base_dir: str) -> DataF
     return approx_distinct(days, ["day"], "host", "hosts_estimate")
 
 
+def page_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, exact distinct clients, missing-page errors and bytes sent per page."""
+    lines = spread(read_table(spark, base_dir, "access_log"))
+    return traffic_by_page(parse_access_log(lines, requests=True)[0])
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_access_log_parse(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
@@ -177,3 +200,12 @@ SELECT CAST(hour(ts) AS INTEGER) AS hour,
          AS status_class,
        count(*) AS n
 FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY ALL"""
+PAGE_TRAFFIC_SQL = (ACCESS_LOG_PARSE_SQL
+    .replace('".*"', '"(.*)"').replace("'ss', 'status'", "'ss', 'request', 'status'")
+    .replace("p.status AS status_text,", "p.status AS status_text, p.request AS request, p.size AS size,")
+    .replace("SELECT host, status_text,", "SELECT host, status_text, request, size,")
+    .replace("SELECT host, ts, CAST(status_text AS INTEGER) AS status FROM", r"""
+SELECT string_split(string_split(request, ' ')[2], '?')[1] AS page, count(*) AS n_requests, count(DISTINCT host) AS n_clients,
+       count(*) FILTER (WHERE status_text = '404') AS n_not_found,
+       CAST(sum(CASE WHEN size = '-' THEN 0 ELSE CAST(size AS BIGINT) END) AS BIGINT) AS bytes_sent FROM""")
+    + " AND regexp_full_match(request, '[^ ]+ [^ ]+ [^ ]+') GROUP BY page")

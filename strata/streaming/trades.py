@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.relational import running_max_before
-from strata.plans.trades import DECODED_COLUMNS, VOLUME, decode_trades, latest_occurrences, latest_trades, level
+from strata.plans.trades import (
+    DECODED_COLUMNS, TRADE_FIELDS, VOLUME, decode_trades, first_in_message, latest_occurrences, latest_trades, level, revisions_of,
+)
 from strata.session import fresh_path
 from strata.sources.messages import message_stream
 from strata.streaming.runtime import (
-    BATCH_COLUMN, newest_committed_batch, read_batches, run_until_done, start, write_batch_once,
+    BATCH_COLUMN, newest_committed_batch, read_batches, read_latest, run_until_done, start, write_batch_once,
 )
 
 # Tasks get this module's functions by value, so executors need not have the
@@ -91,6 +93,45 @@ def read_trade_table(spark: SparkSession, log: str, snapshots: str | None = None
     return latest_trades(_occurrences(spark, log, snapshots))
 
 
+# ------------------------------------------------------------ revisions
+
+def track_revisions(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
+    """Keep each trade's current values, and the history of their changes, while messages stream in.
+
+    Under ``out``, each micro-batch logs its ``occurrences`` and ``rejects``, then
+    works out anew the ``revisions`` and the ``current`` values of the trades that it
+    names, from all their occurrences so far. So a message that arrives late changes
+    the history where it belongs. Trades of a batch have neighbouring ids, and the
+    log is sorted by id within files, so only recent files are read for them.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, log = batch.sparkSession, f"{out}/occurrences"
+        batch.persist()
+        trades, bad = decode_trades(batch, carry=["timestamp"])
+        write_batch_once(first_in_message(trades).sortWithinPartitions("id"), log, batch_id)
+        write_batch_once(bad, f"{out}/rejects", batch_id)
+        batch.unpersist()
+        seen = spark.read.parquet(f"{log}/{BATCH_COLUMN}={batch_id}").select("id").distinct()
+        low, high = seen.agg(F.coalesce(F.min("id"), F.lit(0)), F.coalesce(F.max("id"), F.lit(0))).first()
+        known = read_batches(spark, log).where((F.col(BATCH_COLUMN) <= batch_id) & F.col("id").between(low, high))
+        write_batch_once(revisions_of(known.join(seen, "id", "left_semi")), f"{out}/revisions", batch_id)
+        current = spark.read.parquet(f"{out}/revisions/{BATCH_COLUMN}={batch_id}").where("is_current")
+        write_batch_once(current.select(*TRADE_FIELDS), f"{out}/current", batch_id)
+    return start(messages, checkpoint, sink=write, trigger=trigger)
+
+
+def read_revisions(spark: SparkSession, out: str) -> DataFrame:
+    """All revisions of every trade, as the newest batch that names the trade left them."""
+    rows = read_batches(spark, f"{out}/revisions")
+    newest = rows.groupBy("id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(newest, ["id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+
+
+def read_current_trades(spark: SparkSession, out: str) -> DataFrame:
+    """The table keyed by trade id: the current values of every trade."""
+    return read_latest(spark, f"{out}/current", ["id"]).select(*TRADE_FIELDS)
+
+
 # ------------------------------------------------------------ new trades only
 
 NEW_TRADE_COLUMNS = ["partition", "offset", "position", "id", "order_type", "price", "quantity"]
@@ -227,6 +268,21 @@ def trade_stream_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_volume(spark, deltas)
 
 
+def trade_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a trade's values between polls, after streaming the polls of all partitions."""
+    out = fresh_path(spark, "trade_revisions")
+    polls = message_stream(spark, base_dir, file_glob="trade_polls.parquet")
+    run_until_done(track_revisions(polls, out, fresh_path(spark, "trade_revisions-checkpoint")))
+    return read_revisions(spark, out)
+
+
+def run_trade_revisions(spark: SparkSession, source: str, out: str, trigger: str | None = "10 seconds",
+                        kafka_servers: str | None = None, topic: str | None = None) -> None:
+    """Standalone job: revisions, current trades, occurrences and rejects under ``out``; 10 s batches."""
+    messages = message_stream(spark, source, kafka_servers=kafka_servers, topic=topic)
+    track_revisions(messages, out, f"{out}/_checkpoint", trigger).awaitTermination()
+
+
 def run_trade_stream_upsert(spark: SparkSession, source: str, out: str, trigger: str | None = "10 seconds",
                             kafka_servers: str | None = None, topic: str | None = None) -> None:
     """Standalone job: trade log under ``out/trades``, snapshots, rejects, checkpoint; 10 s batches.

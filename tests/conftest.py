@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["access_log", "weather_lines", "prose_lines", "members", "visits", "movies", "ratings",
-          "employees", "stock_quotes", "profile_puts", "trade_messages", "posting_messages"]
+          "employees", "stock_quotes", "profile_puts", "trade_messages", "posting_messages", "page_visits", "trade_polls"]
 
 
 @pytest.fixture(scope="session")
