@@ -6,10 +6,15 @@ under every pair of their first shingles, which few others share; for large sets
 the pairs would be too many, and they are filed under single shingles, whose
 lists are scanned. The boundary is where the expected cost is least.
 
+An entry also says how many shingles a set has left from there on. Two similar sets
+must both have enough left at the first entry that they share, which rules out most
+pairs without looking at them, and most loosely related members of long lists.
+
 Sets that share an entry are candidates, and candidates are compared in full. A
 list may hold thousands of copies, so not all its pairs are compared: its members
-are first compared with a few of them, and later only across the groups that are
-not linked yet. No link that would join two groups is lost.
+are first compared with the one that has least of its own, then with a few others,
+and later only across the groups that are not linked yet. No link that would join
+two groups is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import hashing
@@ -84,20 +89,17 @@ def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.
                 start, held = i, 0
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A size and two fingerprints of each set; at the end, in parts, how often the task met the shingles of each cell."""
+    columns, counts = ["id", "n", "print1", "print2", "part", "counts"], np.zeros(CELLS, np.int64)
     for keys, sets in _sets_of(batches):
+        counts += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         sums = [(len(s), int(np.bitwise_xor.reduce(s)), int(hashing.mix(s).sum())) if len(s) else (0, 0, 0) for s in sets]
         n, one, two = (np.array(x, np.uint64).view(np.int64) for x in zip(*sums))
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n), pa.array(one), pa.array(two)],
-                                         ["id", "n", "print1", "print2"])
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, np.int64)
-    for _, sets in _sets_of(batches):
-        counts += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n), pa.array(one), pa.array(two),
+                                          pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())], columns)
     parts = [p.astype(np.int64).tobytes() for p in np.split(counts, PARTS)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+    yield pa.RecordBatch.from_arrays([*[pa.nulls(PARTS, pa.int64())] * 4, pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], columns)
 
 
 def _add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -105,9 +107,9 @@ def _add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": [key[0]], "counts": [total.tobytes()]})
 
 
-def shingle_levels(texts: DataFrame) -> np.ndarray:
-    """How common the shingles of each cell are, from 0 for rare; counted over all texts."""
-    parts = texts.mapInArrow(_tally, "part int, counts binary").withColumn("salt", F.spark_partition_id() % 32)
+def shingle_levels(counted: DataFrame) -> np.ndarray:
+    """How common the shingles of each cell are, from 0 for rare, given the counts (``part``, ``counts``) of all tasks."""
+    parts = counted.withColumn("salt", F.spark_partition_id() % 32)
     for by in (["part", "salt"], ["part"]):
         summed = parts.groupBy(*by).applyInPandas(_add_up, "part int, counts binary")
         parts = summed.withColumn("salt", F.lit(0))
@@ -129,32 +131,39 @@ def boundary(sizes: dict[int, int]) -> int:
     return min(range(1, LARGEST_SMALL + 1), key=cost)
 
 
-def entries(shingles: np.ndarray, levels: np.ndarray, small: int) -> np.ndarray:
-    """What a set is filed under: pairs if it has at most ``small`` shingles, single ones if a similar set may be larger."""
+def entries(shingles: np.ndarray, levels: np.ndarray, small: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is filed under: pairs if it has at most ``small`` shingles, single ones if a similar set may be larger.
+
+    With each entry comes the number of shingles that the set can share with one
+    whose first common entry it is.
+    """
     n = len(shingles)
     ordered = np.sort((levels[(shingles % np.uint64(CELLS)).astype(np.int64)] << np.uint64(58)) | (shingles >> np.uint64(6)))
-    filed = []
+    filed, left = [ordered[:0]], [np.zeros(0, np.int64)]
     if 1 < n <= small:
         a, b = np.triu_indices(_first(n, 2), 1)
         filed.append(hashing.mix(ordered[a] + hashing.mix(ordered[b])))
+        left.append(n - b + 1)
     if 100 * n > SIMILAR * small:
         filed.append(ordered[:_first(n, 1)])
-    return np.concatenate(filed) if filed else ordered[:0]
+        left.append(n - np.arange(_first(n, 1)))
+    return np.concatenate(filed), np.concatenate(left)
 
 
 def file_sets(texts: DataFrame, levels: np.ndarray, small: int) -> DataFrame:
-    """One row (``entry``, ``id``, ``n``) for everything that a set is filed under."""
+    """One row (``entry``, ``id``, ``n``, ``left``) for everything that a set is filed under."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets in _sets_of(batches):
-            filed = [entries(s, shared.value, small) for s in sets]
+            filed, left = zip(*[entries(s, shared.value, small) for s in sets])
             counts = [len(f) for f in filed]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(filed).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), counts)),
-                pa.array(np.repeat(np.array([len(s) for s in sets], np.int64), counts))], ["entry", "id", "n"])
+                pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), counts)), pa.array(np.concatenate(left).astype(np.int32))],
+                ["entry", "id", "n", "left"])
 
-    return texts.mapInArrow(run, "entry bigint, id bigint, n bigint")
+    return texts.mapInArrow(run, "entry bigint, id bigint, n int, left int")
 
 
 def pack_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -225,26 +234,32 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return beside(likely, "packed").where(F.pandas_udf(_similar, "boolean")("packed_a", "packed_b")).select("a", "b")
 
 
+def _enough(left: Column, n: Column, other_n: Column) -> Column:
+    """Whether ``left`` common shingles can make sets of these sizes similar."""
+    return (100 + SIMILAR) * left.cast("long") >= SIMILAR * (n.cast("long") + other_n)
+
+
+def _meet() -> Column:
+    """Whether two members of a list, (id, n, left) and (other, other_n, other_left), may be similar with this as their first common entry."""
+    return (F.col("id") != F.col("other")) & _enough(F.least("left", "other_left"), F.col("n"), F.col("other_n"))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs from columns (id, n, other, other_n) whose sizes allow them to be similar."""
-    fits = 100 * F.least("n", "other_n") >= SIMILAR * F.greatest("n", "other_n")
-    return rows.where((F.col("id") != F.col("other")) & fits).select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return rows.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _with_some_members(lists: DataFrame, turn: int) -> DataFrame:
-    """Every member of a list beside one member of it, later two, which change with ``turn``."""
-    draw = F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("id"), F.col("n").alias("n"))
+    """Every member of a list beside the one with fewest rare shingles of its own, later beside two that change with ``turn``."""
+    own = (F.col("n") - F.col("left")) / F.col("n") if not turn else F.lit(0.0)
+    draw = F.struct(own.alias("own"), F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("left").alias("other_left"))
     ends = lists.groupBy("entry").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
-    sides = ends.select("entry", F.explode(F.array("low", "high") if turn else F.array("low")).alias("one")).select(
-        "entry", F.col("one.id").alias("other"), F.col("one.n").alias("other_n"))
-    return lists.join(sides, "entry")
+    sides = ends.select("entry", F.explode(F.array("low", "high") if turn else F.array("low")).alias("one")).select("entry", "one.other", "one.other_n", "one.other_left")
+    return lists.join(sides, "entry").where(_meet())
 
 
 def link(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components (``node``, ``component``) of the similar members of all lists (``entry``, ``id``, ``n``)."""
-    spark, found = lists.sparkSession, None
-    size, open_lists = lists.count(), lists
+    """Components (``node``, ``component``) of the similar members of all lists (``entry``, ``id``, ``n``, ``left``)."""
+    size, open_lists, found = lists.count(), lists, None
     for turn in range(ROUNDS + 1):
         if turn:
             # What is left: lists whose members are not all linked, where the members outside the largest group matter.
@@ -259,15 +274,15 @@ def link(lists: DataFrame, sets: DataFrame) -> DataFrame:
             if not left:
                 break
             if left <= FEW_PAIRS * size or turn == ROUNDS:
-                others = named.select("entry", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-                rest = outside.join(others, "entry").where("component <> other_component")
-                found = found.unionByName(saved(compare(_pairs(rest), sets), "links"))
-                return components(found)
-            open_lists = named.select("entry", "id", "n")
+                others = named.select("entry", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("left").alias("other_left"),
+                                      F.col("component").alias("other_component"))
+                rest = outside.join(others, "entry").where((F.col("component") != F.col("other_component")) & _meet())
+                return components(found.unionByName(saved(compare(_pairs(rest), sets), "links")))
+            open_lists = named.select("entry", "id", "n", "left")
         new = saved(compare(_pairs(_with_some_members(open_lists, turn)), sets), "links")
         found = new if found is None else found.unionByName(new)
         groups = components(found)
-    return groups if found is not None else spark.createDataFrame([], "node bigint, component bigint")
+    return groups
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -278,16 +293,17 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     with a null component.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    summary = saved(texts.mapInArrow(_summaries, "id bigint, n bigint, print1 bigint, print2 bigint"), "sets")
-    prints = F.struct("n", "print1", "print2")
-    filled = summary.where("n > 0 and id is not null").withColumn("set", prints)
+    survey = saved(texts.mapInArrow(_survey, "id bigint, n bigint, print1 bigint, print2 bigint, part int, counts binary"), "sets")
+    summary = survey.where("part is null").select("id", "n", "print1", "print2")
+    filled = summary.where("n > 0 and id is not null").withColumn("set", F.struct("n", "print1", "print2"))
     firsts = filled.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     same = saved(look_up(filled.select("id", "set"), firsts.drop("copies"), "set", "id").where("first < id").select("id", "first"), "copies")
     sizes = {r["n"]: r["count"] for r in filled.where(F.col("n") <= 2 * LARGEST_SMALL).groupBy("n").count().collect()}
     keyed = texts.where(F.col("id").isNotNull())
-    filed = file_sets(keyed, shingle_levels(keyed), boundary(sizes))
-    met = filed.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
-    lists = filed.join(met, "entry").join(same, "id", "left").where("first is null").select("entry", "id", "n").distinct()
+    filed = saved(file_sets(keyed, shingle_levels(survey.where("part is not null").select("part", "counts")), boundary(sizes)), "filed-sets")
+    met = filed.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("n").alias("least")).where("low < high")
+    lists = filed.join(met.select("entry", "least"), "entry").where(_enough(F.col("left"), F.col("n"), F.col("least")))
+    lists = lists.join(same, "id", "left").where("first is null").groupBy("entry", "id", "n").agg(F.max("left").alias("left"))
     lists = saved(lists, "lists")
     several = lists.groupBy("entry").count().where("count > 1").select("entry")
     lists = saved(lists.join(several, "entry"), "lists")
