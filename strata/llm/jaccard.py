@@ -51,7 +51,8 @@ ROUNDS, FEW_PAIRS = 5, 4
 FILTER_BITS = 1 << 22
 #: Bytes of the bitmap of each set's hashes, which rules out most dissimilar pairs before whole sets are moved.
 OUTLINE = 256
-GROUP_BYTES = 4 << 20
+#: Bytes of text whose sets are made at once; the work takes some fifty times as much memory.
+GROUP_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
