@@ -302,8 +302,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     sizes = {r["n"]: r["count"] for r in filled.where(F.col("n") <= 2 * LARGEST_SMALL).groupBy("n").count().collect()}
     keyed = texts.where(F.col("id").isNotNull())
     filed = saved(file_sets(keyed, shingle_levels(survey.where("part is not null").select("part", "counts")), boundary(sizes)), "filed-sets")
-    met = filed.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("n").alias("least")).where("low < high")
-    lists = filed.join(met.select("entry", "least"), "entry").where(_enough(F.col("left"), F.col("n"), F.col("least")))
+    met = saved(filed.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("n").alias("least")).where(
+        "low < high").select("entry", "least"), "shared-entries")
+    lists = filed.join(met, "entry").where(_enough(F.col("left"), F.col("n"), F.col("least")))
     lists = lists.join(same, "id", "left").where("first is null").groupBy("entry", "id", "n").agg(F.max("left").alias("left"))
     lists = saved(lists, "lists")
     several = lists.groupBy("entry").count().where("count > 1").select("entry")
