@@ -21,6 +21,8 @@ GRAM = 4
 BITMAP_CELLS = 4096
 #: Everything that is no letter or digit in ASCII; all other characters belong to words.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Stands for the key of items without one; no key holds this character.
+NAMELESS = "\0"
 
 
 def _words(text: Column) -> Column:
@@ -46,7 +48,7 @@ def _span_text(start: Column, span: int) -> Column:
 
 def item_windows(items: DataFrame, key: str, text: str, spans: list[int]) -> DataFrame:
     """One row per span and fingerprint: the windows it stands for, each with the items that hold it."""
-    words = _with_grams(items.select(F.col(key).cast("string").alias("item"), _words(F.col(text)).alias("words"))
+    words = _with_grams(items.select(F.coalesce(F.col(key).cast("string"), F.lit(NAMELESS)).alias("item"), _words(F.col(text)).alias("words"))
                         .where(F.size("words") > 0), spans)
     found = None
     for span in spans:
@@ -98,8 +100,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     Returns the key, ``n_words``, ``n_hit`` (words inside a window of an item),
     ``n_items``, ``items_sha256`` (over the sorted item keys, comma-joined) and
     ``contaminated``. Null and empty texts have no words; items without words
-    are found nowhere; repeated rows are each reported; with no items nothing
-    is contaminated.
+    are found nowhere, those without a key count as one, which has no name in the
+    digest; repeated rows are each reported; with no items nothing is contaminated.
     """
     lengths = items.select(F.size(_words(F.col(item_text))).alias("n")).where(F.col("n").between(1, SPAN - 1))
     spans = [SPAN, *sorted(r["n"] for r in lengths.distinct().collect())]
@@ -130,7 +132,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         lambda a: a["n"]).cast("long")
     return rows.select(
         key, "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        F.sha2(F.array_join(F.array_sort(F.array_remove("items", NAMELESS)), ","), 256).alias("items_sha256"),
         (F.size("spots") > 0).alias("contaminated"))
 
 

@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Declared texts per language that the trigram tables are learned from, about; and tasks that count those of one language.
 SAMPLE_TEXTS, SALTS = 1000, 16
+#: Pieces taken from all over a longer text to learn from, and characters in each; a few thousand show a language's trigrams.
+PIECES, PIECE_LETTERS = 8, 500
 ROWS = 1 << 16
 #: How much all languages' trigrams together count in each language's table, the same for rare and common languages.
 COMMON = 0.1
@@ -80,14 +82,20 @@ def text_evidence(texts: list[str | None], table: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pieces(text: str) -> Column:
+    """The text, or evenly spaced pieces of it if it is longer than those together."""
+    step = (F.length(text) - PIECE_LETTERS) / (PIECES - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(F.col(text), (i * step).cast("int") + 1, F.lit(PIECE_LETTERS)))
+    return F.when(F.length(text) > PIECES * PIECE_LETTERS, F.array_join(parts, " ")).otherwise(F.col(text))
+
+
 def _declared_languages(docs: DataFrame) -> tuple[list[str], list[np.ndarray]]:
     """All declared languages and the trigram counts of a sample of each one's texts."""
     named = docs.where("trim(declared) <> ''")
     share = F.lit(float(SAMPLE_TEXTS)) / F.col("texts")
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) / 1e6
-    # Long texts would only cost memory here: a few thousand characters show the trigrams of a language.
     sample = named.join(F.broadcast(named.groupBy("declared").agg(F.count("*").alias("texts"))), "declared").where(
-        draw < share).select("declared", F.pmod(F.xxhash64("text"), F.lit(SALTS)).alias("salt"), F.substring("text", 1, 4000).alias("text"))
+        draw < share).select("declared", F.pmod(F.xxhash64("text"), F.lit(SALTS)).alias("salt"), _pieces("text").alias("text"))
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"declared": [key[0]], "counts": [count_trigrams(rows["text"].tolist()).astype(np.int64).tobytes()]})

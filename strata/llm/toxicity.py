@@ -30,7 +30,7 @@ WORD = re.compile(r"[^\W_]+")
 WINDOW, STRIDE = 64, 48
 #: Labelled texts of each class to train on, at most.
 SAMPLE_PER_CLASS = 2500
-#: Longer texts don't teach: their label says too little about any one window.
+#: Words of a text that teach, at most; longer ones teach through that many in windows from all over.
 TEACHING_WORDS = 1500
 STEPS, BATCH, RATE = 500, 48, 0.012
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 15
@@ -164,7 +164,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, seed: int =
     vocabulary: dict[str, int] = {}
     texts_ids = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall((t or "").lower())], np.int64)
                  for t in texts]
-    usable = [np.array([i for i, x in enumerate(texts_ids) if 0 < len(x) <= TEACHING_WORDS and labels[i] == y], np.int64)
+    usable = [np.array([i for i, x in enumerate(texts_ids) if len(x) and labels[i] == y], np.int64)
               for y in (0, 1)]
     if not all(len(u) for u in usable):  # one class only: nothing to tell apart
         model["out"][:] = 0
@@ -258,16 +258,35 @@ class Scorer:
         return 1 / (1 + np.exp(-worst.astype(np.float64)))
 
 
+def _teaching_part(texts: pd.Series) -> pd.DataFrame:
+    """What each text teaches through, and whether that is the whole of it."""
+    out = []
+    for text in texts:
+        words = WORD.findall((text or "").lower())
+        whole, count = len(words) <= TEACHING_WORDS, TEACHING_WORDS // WINDOW
+        starts = [] if whole else np.linspace(0, len(words) - WINDOW, count).astype(int)
+        out.append((" ".join(words if whole else [w for at in starts for w in words[at:at + WINDOW]]), whole))
+    return pd.DataFrame(out, columns=["text", "whole"])
+
+
 def sample_labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
                     per_class: int = SAMPLE_PER_CLASS) -> pd.DataFrame:
-    """At most ``per_class`` texts of each class, picked by a hash of the key."""
+    """At most ``per_class`` texts of each class, picked by a hash of the key, cut to what they teach through before they leave their tasks.
+
+    Any window of a long text of class 0 is an example of that class. One of class 1
+    may have its reason elsewhere, so long ones teach only where no shorter one is.
+    """
     chosen = None
     for value in (0, 1):
         part = (labels.where(F.col(label) == value).select(key, F.col(label).cast("int").alias("label__"))
                 .orderBy(F.xxhash64(key), key).limit(per_class))
         chosen = part if chosen is None else chosen.unionByName(part)
-    return docs.select(key, F.col(text).alias("text__")).join(F.broadcast(chosen), key).toPandas().sort_values(
-        [key, "label__"], ignore_index=True)
+    part = F.pandas_udf(_teaching_part, "text string, whole boolean")(F.col(text))
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).select(key, "label__", part.alias("part__")).select(
+        key, "label__", F.col("part__.text").alias("text__"), F.col("part__.whole").alias("whole__")).toPandas().sort_values(
+        [key, "label__", "text__"], ignore_index=True)
+    toxic = rows["label__"] == 1
+    return rows[~toxic | rows["whole__"] | (not (toxic & rows["whole__"] & (rows["text__"] != "")).any())]
 
 
 def score_texts(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text", name: str = "score") -> DataFrame:

@@ -192,3 +192,26 @@ def test_toxicity_learns_made_up_insults():
     model = toxicity.train(clean + toxic, toxicity.np.array([0.0] * 60 + [1.0] * 60), steps=60)
     scores = toxicity.Scorer(model).score([PROSE, PROSE + " you snarfle", None, ""])
     assert scores[0] < 0.3 < scores[1] and scores[2] == scores[3] == 0
+
+
+def test_items_without_a_key_still_hit(spark, docs):
+    items = spark.createDataFrame([(None, PROSE), ("a", "lazy dog")], "item_id string, text string")
+    out = by_id(decontaminate.find_leaks(docs, items))
+    assert out[4]["n_hit"] == 20 and out[4]["n_items"] == 2 and out[4]["items_sha256"] == hashlib.sha256(b"a").hexdigest()
+
+
+def test_long_labelled_texts_teach_too(spark):
+    # Made-up texts: all of class 1 are long.
+    rows = [(i, "mild " * 2000 if i % 2 else f"snarfle {i} " * 2000, i % 2 == 0) for i in range(40)]
+    texts = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows], "doc_id long, toxic int")
+    sample = toxicity.sample_labelled(texts, labels, "doc_id", "text", "toxic")
+    assert sorted(sample["label__"]) == [0] * 20 + [1] * 20 and sample["text__"].str.split().str.len().max() <= toxicity.TEACHING_WORDS
+    model = toxicity.train(sample["text__"].tolist(), sample["label__"].to_numpy("float32"), steps=40)
+    assert toxicity.Scorer(model).score(["snarfle 3 snarfle"])[0] > toxicity.Scorer(model).score(["mild mild"])[0]
+
+
+@pytest.mark.parametrize("judge", [lambda d, s: quality.judge(d), lambda d, s: language.identify(d, "doc_id", "text", "lang", "source"),
+                                   lambda d, s: decontaminate.find_leaks(d, s.createDataFrame([("i", "a b")], "item_id string, text string"))])
+def test_empty_tables_give_no_rows(spark, judge):
+    assert judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string"), spark).collect() == []
