@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from strata.operators.sinks import KEEP, REPLACE
-from strata.plans import audience, browsing, members, postings, text, weather, weblogs
+from strata.plans import audience, browsing, candles, members, postings, similarity, text, weather, weblogs
 from strata.session import build_session
 from strata.streaming import counts, postings as posting_stream, spool, trades as trade_stream
 
@@ -41,6 +41,8 @@ BATCH_JOBS = {
     "prose_search_index": text.run_prose_search_index,
     "visit_sessions": browsing.run_visit_sessions,
     "sites_visited_together": browsing.run_sites_visited_together,
+    "similar_movies": similarity.run_similar_movies,
+    "price_candles": candles.run_price_candles,
     "posting_catalogue": postings.run_posting_catalogue,
     "member_load": members.run_member_load,
 }

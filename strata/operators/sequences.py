@@ -57,3 +57,29 @@ def value_runs(rows: DataFrame, keys: list[str], order: list[str], values: list[
     last = F.lead("_run").over(Window.partitionBy(*keys).orderBy("_run")).isNull()
     return runs.select(*keys, F.col("_run").alias("run"), *[F.col(f"_values.{v}").alias(v) for v in values],
                        F.col("_first").alias("first_seen"), F.col("_last").alias("last_seen"), last.alias("is_current"))
+
+
+def _microseconds(time: Column) -> Column:
+    """A wall-clock time as one whole number, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(time)).cast("bigint") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+
+
+def busiest_spans(events: DataFrame, keys: list[str], at: str, span: int) -> DataFrame:
+    """Per key ``n_events``, and ``peak``, the most events within ``span`` seconds, with ``peak_start``, the first time it began.
+
+    A span begins at an event and ends just before ``span`` seconds later. Events
+    without a time count nowhere. Histories are cut into stretches of 60 spans that
+    also hold the span after them, so a busy key's events spread over many tasks.
+    """
+    length = span * 1_000_000
+    times = events.where(F.col(at).isNotNull()).groupBy(*keys, at).agg(F.count(F.lit(1)).alias("_n")).withColumn("_at", _microseconds(F.col(at)))
+    own = F.floor(F.col("_at") / (60 * length))
+    reaches_back = F.pmod(F.col("_at"), F.lit(60 * length)) < length
+    rows = times.withColumn("_own", own).withColumn(
+        "_stretch", F.explode(F.when(reaches_back, F.array("_own", F.col("_own") - 1)).otherwise(F.array("_own"))))
+    ahead = Window.partitionBy(*keys, "_stretch").orderBy("_at").rangeBetween(0, length - 1)
+    loads = rows.withColumn("_load", F.sum("_n").over(ahead)).where("_stretch = _own")
+    return loads.groupBy(*keys).agg(
+        F.sum("_n").alias("n_events"), F.max(F.struct("_load", -F.col("_at"), at)).alias("_peak")).select(
+        *keys, "n_events", F.col("_peak._load").alias("peak"), F.col(f"_peak.{at}").alias("peak_start"))

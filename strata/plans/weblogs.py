@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.functions.fields import wall_clock_literal
 from strata.operators.relational import having
+from strata.operators.sequences import busiest_spans
 from strata.operators.sinks import KEEP, write_text
 from strata.operators.sketches import approx_distinct
 from strata.session import read_table, spread
@@ -134,6 +135,11 @@ def page_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic_by_page(parse_access_log(lines, requests=True)[0])
 
 
+def client_peak_load(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
+    """The most requests that each client sent within a minute, and when, to set rate limits by."""
+    return busiest_spans(parsed_log(spark, base_dir), ["host"], "ts", seconds).withColumnRenamed("n_events", "n_requests")
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_access_log_parse(spark: SparkSession, source: str, out: str, mode: str = KEEP) -> None:
@@ -209,3 +215,7 @@ SELECT string_split(string_split(request, ' ')[2], '?')[1] AS page, count(*) AS
        count(*) FILTER (WHERE status_text = '404') AS n_not_found,
        CAST(sum(CASE WHEN size = '-' THEN 0 ELSE CAST(size AS BIGINT) END) AS BIGINT) AS bytes_sent FROM""")
     + " AND regexp_full_match(request, '[^ ]+ [^ ]+ [^ ]+') GROUP BY page")
+CLIENT_PEAK_LOAD_SQL = f"""
+SELECT host, count(*) AS n_requests, max(n) AS peak, arg_min(ts, (-n, ts)) AS peak_start
+FROM (SELECT host, ts, count(*) OVER (PARTITION BY host ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n
+      FROM ({ACCESS_LOG_PARSE_SQL})) GROUP BY host"""

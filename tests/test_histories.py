@@ -11,8 +11,9 @@ from itertools import combinations
 
 import pytest
 
+from strata.operators.sequences import busiest_spans
 from strata.operators.tables import declare_table, open_table, replace_contents
-from strata.plans import browsing, members, text
+from strata.plans import browsing, members, similarity, text
 from strata.streaming.runtime import run_until_done
 from strata.streaming.trades import read_current_trades, read_revisions, track_revisions
 
@@ -99,3 +100,25 @@ def test_search_in_the_index(spark):
     index = text.search_index(lines)
     assert {r.term for r in index.collect()} == {"spark", "river", "éire", "été", "42"}
     assert [r.file_name for r in text.find_files(index, ["Spark", "river"]).collect()] == ["x", "y"]
+
+
+def test_busiest_spans_cross_stretches(spark):
+    # Sixty spans make an hour; requests gather around its end, some in the same second, some a whole span later.
+    times = [3590, 3599, 3599, 3649, 3650, 7199, 7200, 7258, 7259, 90_000]
+    rows = visits(spark, [("a", "u", s) for s in times] + [("b", "u", 5), (None, "u", 5), (None, "u", 64)])
+    found = {r.name: (r.n_events, r.peak, (r.peak_start - START).total_seconds()) for r in busiest_spans(rows, ["name"], "visited_at", 60).collect()}
+    assert found == {"a": (10, 4, 3590), "b": (1, 1, 5), None: (2, 2, 5)}
+    late = visits(spark, [("a", "u", s) for s in (0, 60, 120, 179)])  # a span ends before its sixtieth second
+    assert [(r.peak, r.peak_start) for r in busiest_spans(late, ["name"], "visited_at", 60).collect()] == [(2, START + dt.timedelta(seconds=120))]
+
+
+def test_users_with_many_ratings_pair_all_their_movies(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRED_MOVIES", 3)
+    movies = spark.createDataFrame([(m, f"m{m}") for m in range(12)], "movie_id bigint, title string")
+    rated = [(u, m, 1 + (u + m) % 5) for u in (1, 2) for m in range(11)] + [(1, 0, 5), (1, 99, 3), (3, 0, None), (3, 1, 9), (None, 0, 5)]
+    found = similarity.alike(movies, spark.createDataFrame(rated, "user_id bigint, movie_id bigint, rating int"), at_least=2).collect()
+    assert {(r.movie_a, r.movie_b) for r in found} == set(combinations(range(11), 2)) and {r.n_common for r in found} == {2}
+    score = {(u, m): float(1 + (u + m) % 5) for u in (1, 2) for m in range(11)} | {(1, 0): (2 + 5) / 2}
+    for r in found:
+        a, b = ([score[u, m] for u in (1, 2)] for m in (r.movie_a, r.movie_b))
+        assert r.similarity == pytest.approx(sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5)
