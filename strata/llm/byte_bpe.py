@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import read_vocabulary
+from strata.llm.memory import give_back
 from strata.session import read_table
 
 # Executors get the functions below by value and need no copy of the package.
@@ -234,6 +235,7 @@ def round_trip(docs: DataFrame, ranks: str, text: str = "text", keep_ids: bool =
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared.value)
         for batch in batches:
+            give_back()
             # A batch may hold a task's whole share of texts, so results leave part by part.
             for part in groups_of(batch.tolist()):
                 ids = codec.encode(part)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from strata.llm import hashing
 from strata.llm.common import look_up, saved
 from strata.llm.components import components
+from strata.llm.memory import give_back
 from strata.session import read_table
 
 # Executors get the functions below by value and need no copy of the package.
@@ -81,6 +82,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Keys and shingle sets, for a few megabytes of text at a time."""
     for batch in batches:
+        give_back()
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
         start = held = 0
         for i, size in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist(), 1):

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import look_up, positions, saved
+from strata.llm.memory import give_back
 from strata.llm.urls import host_of
 from strata.session import read_table
 
@@ -159,6 +160,7 @@ def identify(docs: DataFrame, key: str, text: str, declared: str | None = None,
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
+            give_back()
             out, part, held = [], [], 0
             for i, value in enumerate(batch, 1):
                 part.append(value)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import hashing
+from strata.llm.memory import give_back
 from strata.session import read_table
 
 # Executors get the functions below by value and need no copy of the package.
@@ -300,6 +301,7 @@ def score_texts(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(shared.value)
         for batch in batches:
+            give_back()
             yield pd.Series(scorer.score(batch.tolist()))
 
     return docs.withColumn(name, F.pandas_udf(run, "double")(F.col(text)))
