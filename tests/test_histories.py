@@ -122,3 +122,16 @@ def test_users_with_many_ratings_pair_all_their_movies(spark, monkeypatch):
     for r in found:
         a, b = ([score[u, m] for u in (1, 2)] for m in (r.movie_a, r.movie_b))
         assert r.similarity == pytest.approx(sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5)
+
+
+def test_busiest_users_count_without_pairing_all_their_movies(spark):
+    # Users 1 to 3 rated everything; 4 and 5 share only movies 0 and 1.
+    rated = [(u, m, 1 + (u * m) % 5) for u in (1, 2, 3) for m in range(30)] + [(u, m, 4) for u in (4, 5) for m in (0, 1)]
+    movies = spark.createDataFrame([(m, f"m{m}") for m in range(30)], "movie_id bigint, title string")
+    found = similarity.alike(movies, spark.createDataFrame(rated, "user_id bigint, movie_id bigint, rating int"), at_least=5).collect()
+    assert [(r.movie_a, r.movie_b, r.n_common) for r in found] == [(0, 1, 5)]
+    a, b = ([1 + (u * m) % 5 for u in (1, 2, 3)] + [4, 4] for m in (0, 1))
+    assert found[0].similarity == pytest.approx(sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5)
+    entries = spark.createDataFrame([(1, m, 3.0, True) for m in range(30)] + [(2, m, 2.0, m == 0) for m in range(3)],
+                                    "user_id bigint, movie_id bigint, score double, on_list boolean")
+    assert sorted(tuple(r) for r in similarity.paired_out(entries).collect()) == [(0, 1, 1, 4.0), (0, 2, 1, 4.0), (1, 2, 1, 4.0)]
