@@ -13,15 +13,7 @@ marks so a replayed batch is judged against earlier batches only.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.relational import running_max_before
 from strata.plans.trades import (
@@ -33,10 +25,6 @@ from strata.streaming.runtime import (
     BATCH_COLUMN, newest_committed_batch, read_batches, read_latest, run_until_done, start, write_batch_once,
 )
 
-# Tasks get this module's functions by value, so executors need not have the
-# package installed to run the per-trade state function.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOG_COLUMNS = DECODED_COLUMNS + ["timestamp"]
 
 
@@ -173,62 +161,53 @@ def new_trades_stream(messages: DataFrame, out: str, marks: str, checkpoint: str
 
 # ------------------------------------------------------------ running volume
 
-_STATE_SCHEMA = "entries string"
-_DELTA_SCHEMA = "order_type string, price string, volume string, n_trades int"
-
-
-def _best(entries: dict) -> tuple | None:
-    """Overall latest occurrence: greater timestamp, then greater partition."""
-    if not entries:
-        return None
-    part = max(entries, key=lambda p: (entries[p][2], int(p)))
-    return entries[part]
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per trade id: update its per-partition latest occurrence, emit volume corrections."""
-    entries = json.loads(state.get[0]) if state.exists else {}
-    before = _best(entries)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            part = str(row.partition)
-            rank = [int(row.offset), -int(row.position)]
-            current = entries.get(part)
-            if current is None or rank > current[0:2]:
-                entries[part] = [rank[0], rank[1], str(row.timestamp), row.order_type,
-                                 str(row.level), str(row.quantity)]
-    after = _best(entries)
-    state.update((json.dumps(entries),))
-    out = []
-    if before != after:
-        if before is not None:
-            out.append((before[3], before[4], str(-Decimal(before[5])), -1))
-        if after is not None:
-            out.append((after[3], after[4], after[5], 1))
-    yield pd.DataFrame(out, columns=["order_type", "price", "volume", "n_trades"])
+_LAST_VALUES = ["offset", "neg_pos", "timestamp", "order_type", "price", "quantity"]
 
 
 def volume_stream(messages: DataFrame, deltas: str, checkpoint: str, trigger: str | None = None):
     """Running volume per side and price level, counting each trade id once.
 
-    State per trade id holds its latest occurrence per partition; only the
-    ids present in a batch are touched, and the emitted corrections are
-    appended per batch, replay-safe.
+    Spark's checkpointed state holds the latest occurrence of each trade id per
+    partition. Each batch logs those that it touched, and adds one correction per side
+    and level: what its trades count for now, less what they counted for before.
     """
-    trades = decode_trades(messages, carry=["timestamp"])[0].select(
-        "id", "partition", "offset", "position", "timestamp", "order_type",
-        level(F.col("price")).cast("string").alias("level"), F.col("quantity").cast("string").alias("quantity"))
-    corrections = trades.groupBy("id").applyInPandasWithState(
-        _track_latest, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return start(corrections, checkpoint, sink=_delta_writer(deltas), trigger=trigger)
+    trades = decode_trades(messages, carry=["timestamp"])[0]
+    last = F.struct("offset", (-F.col("position")).alias("neg_pos"), "timestamp", "order_type", level(F.col("price")).alias("price"), "quantity")
+    latest = trades.groupBy("id", "partition").agg(F.max(last).alias("last"))
+    return start(latest, checkpoint, sink=_correction_writer(deltas), output_mode="update", trigger=trigger)
 
 
-def _delta_writer(path: str):
+def _correction_writer(path: str):
+    log = f"{path}/latest"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, path, batch_id)
+        spark = batch.sparkSession
+        write_batch_once(batch.select("id", "partition", "last.*").sortWithinPartitions("id"), log, batch_id)
+        seen = spark.read.parquet(f"{log}/{BATCH_COLUMN}={batch_id}").select("id").distinct()
+        known = read_batches(spark, log).where(F.col(BATCH_COLUMN) <= batch_id)
+        if newest_committed_batch(spark, log, batch_id - 1) is not None:
+            # The log is sorted by id within files, so files without ids of this range are skipped.
+            low, high = seen.agg(F.coalesce(F.min("id"), F.lit(0)), F.coalesce(F.max("id"), F.lit(0))).first()
+            known = known.where(F.col("id").between(low, high)).join(seen, "id", "left_semi")
+        write_batch_once(_corrections(known, batch_id), path, batch_id)
     return write
 
 
+def _corrections(known: DataFrame, batch_id: int) -> DataFrame:
+    """Per side and level, the change in volume and trades that batch ``batch_id`` brings to the trades in ``known``."""
+    values, earlier = F.struct(*_LAST_VALUES), F.col(BATCH_COLUMN) < batch_id
+    per_partition = known.groupBy("id", "partition").agg(F.max(values).alias("after"), F.max(F.when(earlier, values)).alias("before"))
+
+    def counted(side: str, sign: int):
+        last = F.max(F.when(F.col(side).isNotNull(), F.struct(f"{side}.timestamp", "partition", side)))[side]
+        return F.struct(last["order_type"].alias("order_type"), last["price"].alias("price"),
+                        (last["quantity"] * sign).cast(VOLUME).alias("volume"),
+                        F.when(last.isNotNull(), F.lit(sign)).alias("n_trades"))
+    changes = per_partition.groupBy("id").agg(F.array(counted("before", -1), counted("after", 1)).alias("changes"))
+    return changes.select(F.inline("changes")).where("n_trades IS NOT NULL").groupBy("order_type", "price").agg(
+        F.sum("volume").cast(VOLUME).alias("volume"), F.sum("n_trades").alias("n_trades"))
+
+
 def read_volume(spark: SparkSession, deltas: str) -> DataFrame:
     """Current volume and trade count per side and level: the sum of all corrections."""
     rows = read_batches(spark, deltas)

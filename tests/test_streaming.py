@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata.plans import text, trades, weblogs
-from strata.sources.messages import message_stream, table_stream
+from strata.sources.messages import MESSAGE_SCHEMA, message_stream, table_stream
 from strata.streaming import counts, postings as posting_stream, spool, trades as trade_stream
 from strata.streaming.runtime import batch_writer, read_batches, read_latest, run_until_done
 from tests.conftest import assert_same_rows
@@ -85,6 +87,24 @@ def test_trade_streams_survive_restart(spark, small_dir, tmp_path):
     assert history.where(F.col("count") > 1).count() == 0
 
 
+def test_changed_trades_move_their_volume(spark, tmp_path):
+    def poll(partition, offset, second, *trades):  # made up for this test
+        result = [{"Id": i, "TimeStamp": "2018-01-01T00:00:00", "Quantity": q, "Price": p, "Total": 1.5, "FillType": "FILL", "OrderType": "BUY"}
+                  for i, q, p in trades]
+        return "k", json.dumps({"result": result}), "t", partition, offset, dt.datetime(2018, 1, 1, 0, 0, second)
+    inbox, volume = str(tmp_path / "inbox"), str(tmp_path / "volume")
+    waves = [[poll(0, 0, 1, (1, 2.5, 0.1), (2, 1.5, 0.1), (3, 4.5, 0.1))],
+             [poll(0, 1, 5, (2, 1.5, 0.2)), poll(1, 0, 3, (2, 9.5, 0.3), (3, 5.5, 0.1))],
+             [poll(1, 1, 4, (2, 8.5, 0.3))]]  # older than what partition 0 said
+    for wave in waves:
+        spark.createDataFrame(wave, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        run_until_done(trade_stream.volume_stream(message_stream(spark, inbox), volume, str(tmp_path / "ckpt")))
+    found = {float(r.price): (float(r.volume), r.n_trades) for r in trade_stream.read_volume(spark, volume).collect()}
+    assert found == {0.1: (8.0, 2), 0.2: (1.5, 1)}
+    first = read_batches(spark, volume).where("batch_id = 0").collect()  # one correction for the level, not one per trade
+    assert [(float(r.volume), r.n_trades) for r in first] == [(8.5, 3)]
+
+
 def test_posting_append_and_spool_restart(spark, small_dir, tmp_path):
     staged, inbox = tmp_path / "staged", tmp_path / "inbox"
     staged.mkdir(), inbox.mkdir()
