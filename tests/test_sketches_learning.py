@@ -84,3 +84,8 @@ def test_category_classifier_beats_majority_on_held_out(spark, data_root):
     accuracy = sum(r.category == r.predicted_category for r in labelled) / len(labelled)
     majority = Counter(r.category for r in labelled).most_common(1)[0][1] / len(labelled)
     assert accuracy > majority
+
+
+def test_rating_blocks_stay_small_enough_for_a_task():
+    assert learning.rating_blocks(0) == learning.rating_blocks(2_500_000) == 10
+    assert all(n / learning.rating_blocks(n) <= learning.BLOCK_RATINGS for n in (2_500_001, 12_000_000, 10**9))
