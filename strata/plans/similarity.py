similar_movies: pair movies in as many tasks as the pairs need

Symptom: Adding up the pairs of movies spilled to disk, as each task held over ten million pairs.
Evidence: On 12 million ratings and 12 shuffle partitions, pairing and the sum after it spilled 1323 and 920 MB. Spark sized those tasks by the few rows they read, not by the pairs they make.
Fix: The number of tasks now follows from how often two movies meet, about 4 million meetings each. The new helper dealt_into sets it for this step only and restores the session's settings.
Effect: at 1 GB of input CPU 687 -> 684 s, shuffle 2.71 -> 3.10 GB, spill 1.28 -> 0.00 GB, read 0.51 -> 0.57 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 1040 -> 377 MB; at 6 GB of input CPU 3204 -> 3079 s, shuffle 18.52 -> 23.08 GB, spill 8.94 -> 0.00 GB, read 3.62 -> 4.13 GB, longest task 100 -> 17 s, peak JVM execution memory of a task 3892 -> 780 MB; with hot keys, at 1 GB of input CPU 436 -> 517 s, shuffle 1.62 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 705 -> 281 MB.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from strata.operators.sinks import KEEP
-from strata.session import materialize, read_table
+from strata.session import dealt_into, materialize, read_table
 
 #: Movies of one user that meet all the user's others in one task.
 PAIRED_MOVIES = 128
+#: Meetings of two movies, about two for each pair made, that one task adds up without running out of memory.
+MEETINGS_PER_TASK = 4_000_000
 
 
 def paired_out(entries: DataFrame) -> DataFrame:
@@ -27,6 +31,12 @@ def paired_out(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_paired"), F.sum(F.col("score") * F.col("other_score")).alias("product"))
 
 
+def pairing_tasks(entries: DataFrame) -> int:
+    """Tasks to pair out ``entries`` in: one for each core at least, and more as their movies meet more often."""
+    meetings = entries.where("NOT on_list").agg(F.sum("n_rated")).first()[0] or 0
+    return max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(meetings / MEETINGS_PER_TASK))
+
+
 def alike(movies: DataFrame, ratings: DataFrame, at_least: int = 10) -> DataFrame:
     """Pairs of movies with ``at_least`` common users, and the cosine of their users' mean ratings.
 
@@ -51,8 +61,9 @@ def alike(movies: DataFrame, ratings: DataFrame, at_least: int = 10) -> DataFram
         F.min("rank").alias("least"), F.map_from_entries(F.collect_list(F.struct("user_id", "score"))).alias("busiest"))
     lists = materialize(lengths.join(busiest, "movie_id", "left"), "busiest_users")
     entries = materialize(ranked.join(lists.select("movie_id", "least"), "movie_id").select(
-        "user_id", "movie_id", "score", F.coalesce(F.col("rank") >= F.col("least"), F.lit(False)).alias("on_list")), "entries")
-    pairs = paired_out(entries).where(F.col("n_paired") >= at_least - listed)
+        "user_id", "movie_id", "score", "n_rated", F.coalesce(F.col("rank") >= F.col("least"), F.lit(False)).alias("on_list")), "entries")
+    with dealt_into(entries.sparkSession, pairing_tasks(entries)):
+        pairs = materialize(paired_out(entries).where(F.col("n_paired") >= at_least - listed), "pairs")
     known = lists.join(movies.select("movie_id", "title"), "movie_id")
     for side in ("a", "b"):
         pairs = pairs.join(known.select(F.col("movie_id").alias(f"movie_{side}"), F.col("title").alias(f"title_{side}"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,3 +102,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def dealt_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Joins and aggregates that run meanwhile deal their rows into ``partitions`` parts, and none are put together.
+
+    For steps that make far more rows than they read: Spark sizes its tasks by
+    what they read, so each would hold too much. The session's own settings
+    return afterwards. Only steps that are executed inside are affected.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

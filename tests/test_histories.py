@@ -14,6 +14,7 @@ import pytest
 from strata.operators.sequences import busiest_spans
 from strata.operators.tables import declare_table, open_table, replace_contents
 from strata.plans import browsing, members, similarity, text
+from strata.session import dealt_into
 from strata.streaming.runtime import run_until_done
 from strata.streaming.trades import read_current_trades, read_revisions, track_revisions
 
@@ -135,3 +136,24 @@ def test_busiest_users_count_without_pairing_all_their_movies(spark):
     entries = spark.createDataFrame([(1, m, 3.0, True) for m in range(30)] + [(2, m, 2.0, m == 0) for m in range(3)],
                                     "user_id bigint, movie_id bigint, score double, on_list boolean")
     assert sorted(tuple(r) for r in similarity.paired_out(entries).collect()) == [(0, 1, 1, 4.0), (0, 2, 1, 4.0), (1, 2, 1, 4.0)]
+
+
+def test_pairing_takes_more_tasks_for_more_pairs(spark, monkeypatch):
+    movies = spark.createDataFrame([(m, f"m{m}") for m in range(12)], "movie_id bigint, title string")
+    ratings = spark.createDataFrame([(u, m, 4) for u in range(20) for m in range(12)], "user_id bigint, movie_id bigint, rating int")
+    parts, write = {}, similarity.materialize
+
+    def counted(df, label):
+        parts[label] = df.rdd.getNumPartitions()
+        return write(df, label)
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    monkeypatch.setattr(similarity, "MEETINGS_PER_TASK", 100)
+    settings = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    # Each movie keeps 5 of its 20 users on its list; the other 15 meet 12 movies each time: 12 * 15 * 12 meetings.
+    assert similarity.alike(movies, ratings).count() == 66 and parts["pairs"] == 22
+    assert similarity.alike(movies, ratings.where("false")).count() == 0
+    with pytest.raises(ZeroDivisionError), dealt_into(spark, 3):
+        assert spark.sql("SELECT id % 5, count(*) FROM range(9) GROUP BY 1").rdd.getNumPartitions() == 3
+        1 / 0
+    assert settings == {key: spark.conf.get(key) for key in settings}
