@@ -73,13 +73,15 @@ def busiest_spans(events: DataFrame, keys: list[str], at: str, span: int) -> Dat
     also hold the span after them, so a busy key's events spread over many tasks.
     """
     length = span * 1_000_000
-    times = events.where(F.col(at).isNotNull()).groupBy(*keys, at).agg(F.count(F.lit(1)).alias("_n")).withColumn("_at", _microseconds(F.col(at)))
+    micros = _microseconds(F.col(at))
     own = F.floor(F.col("_at") / (60 * length))
     reaches_back = F.pmod(F.col("_at"), F.lit(60 * length)) < length
-    rows = times.withColumn("_own", own).withColumn(
-        "_stretch", F.explode(F.when(reaches_back, F.array("_own", F.col("_own") - 1)).otherwise(F.array("_own"))))
+    times = events.where(F.col(at).isNotNull()).groupBy(*keys, at).agg(F.count(F.lit(1)).alias("_n")).withColumn("_at", micros)
+    stretches = times.withColumn("_stretch", F.explode(F.when(reaches_back, F.array(own, own - 1)).otherwise(F.array(own))))
+    # Only what can't be worked out again goes along to the stretches.
+    rows = stretches.drop("_at").repartition(*keys, "_stretch").withColumn("_at", micros)
     ahead = Window.partitionBy(*keys, "_stretch").orderBy("_at").rangeBetween(0, length - 1)
-    loads = rows.withColumn("_load", F.sum("_n").over(ahead)).where("_stretch = _own")
+    loads = rows.withColumn("_load", F.sum("_n").over(ahead)).where(F.col("_stretch") == own)
     return loads.groupBy(*keys).agg(
-        F.sum("_n").alias("n_events"), F.max(F.struct("_load", -F.col("_at"), at)).alias("_peak")).select(
-        *keys, "n_events", F.col("_peak._load").alias("peak"), F.col(f"_peak.{at}").alias("peak_start"))
+        F.sum("_n").alias("n_events"), F.min(F.struct((-F.col("_load")).alias("_less"), at)).alias("_peak")).select(
+        *keys, "n_events", (-F.col("_peak._less")).alias("peak"), F.col(f"_peak.{at}").alias("peak_start"))

@@ -113,6 +113,17 @@ def test_busiest_spans_cross_stretches(spark):
     assert [(r.peak, r.peak_start) for r in busiest_spans(late, ["name"], "visited_at", 60).collect()] == [(2, START + dt.timedelta(seconds=120))]
 
 
+def test_busiest_spans_send_few_columns_to_the_stretches(spark):
+    events = spark.createDataFrame([("a", START)] * 3 + [("a", None), ("b", None), (None, START)], "name string, at timestamp_ntz")
+    found = busiest_spans(events, ["name"], "at", 60)
+    assert sorted(found.collect(), key=str) == sorted([("a", 3, 3, START), (None, 1, 1, START)], key=str)
+    assert busiest_spans(events.where("false"), ["name"], "at", 60).count() == 0
+    node = busiest_spans(events, ["name"], "at", 60)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().apply(0)
+    assert [node.output().apply(i).name() for i in range(node.output().size())] == ["name", "at", "_n", "_stretch"]
+
+
 def test_users_with_many_ratings_pair_all_their_movies(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRED_MOVIES", 3)
     movies = spark.createDataFrame([(m, f"m{m}") for m in range(12)], "movie_id bigint, title string")
